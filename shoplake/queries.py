@@ -296,3 +296,205 @@ def csv_scan_typed(spark: SparkSession, folder: str) -> DataFrame:
 def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Orders CSV text with malformed lines flagged for quarantine."""
     return csv_text.csv_quarantine(extracts.read_table(spark, folder, "orders_csv_lines"))
+
+
+# Writes read back ------------------------------------------------------------------------------
+
+def _lake(spark: SparkSession, name: str):
+    from shoplake.plans.layout import Lake
+    from shoplake.sources.storage import new_work_folder
+    return Lake(new_work_folder(spark, name))
+
+
+def raw_orders_lake(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned orders written twice to the lake by order_date (replace semantics) and read back."""
+    from shoplake.plans.jobs import CLEAN_COLUMNS
+    from shoplake.sources import lake as lake_io
+    lake = _lake(spark, "raw_orders_lake")
+    cleaned = clean_orders(spark, folder)
+    for _ in range(2):
+        lake_io.write_partitioned(cleaned, lake.raw("orders"), ["order_date"])
+    return lake_io.read_partitioned(spark, lake.raw("orders"), CLEAN_COLUMNS["orders"])
+
+
+def enriched_orders_lake(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched rows written to the lake by integer year and month, read back."""
+    from shoplake.operators.enrichment import ENRICHED_COLUMNS
+    from shoplake.sources import lake as lake_io
+    lake = _lake(spark, "enriched_orders_lake")
+    lake_io.write_monthly(enriched_orders(spark, folder), lake.enriched)
+    return lake_io.read_partitioned(spark, lake.enriched, ENRICHED_COLUMNS + ["order_year", "order_month"])
+
+
+def enriched_month_slice(spark: SparkSession, folder: str) -> DataFrame:
+    """June 2024 of the enriched lake table, read by partition pruning."""
+    from shoplake.operators.enrichment import ENRICHED_COLUMNS
+    from shoplake.sources import lake as lake_io
+    lake = _lake(spark, "enriched_month_slice")
+    lake_io.write_monthly(enriched_orders(spark, folder), lake.enriched)
+    return lake_io.read_month(spark, lake.enriched, 2024, 6).select(*ENRICHED_COLUMNS, "order_year", "order_month")
+
+
+def raw_database_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The four cleaned tables replacing raw.* tables (twice), with the row counts read back."""
+    from shoplake.sources import tables
+    lake = _lake(spark, "raw_database_tables")
+    tables.ensure_database(spark, "raw", lake.database("raw"))
+    cleaned = {
+        "orders": clean_orders(spark, folder),
+        "order_items": clean_order_items(spark, folder),
+        "customers": clean_customers(spark, folder),
+        "returns": clean_returns(spark, folder),
+    }
+    rows = []
+    for table, df in cleaned.items():
+        for _ in range(2):
+            tables.write_table(df, f"raw.{table}", lake.table("raw", table))
+        rows.append((f"raw.{table}", tables.read_table(spark, f"raw.{table}").count()))
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+def orphan_items_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The orphan log after runs run_a, run_b and run_b again: each orphan once per run id."""
+    from shoplake.sources import lake as lake_io
+    lake = _lake(spark, "orphan_items_log")
+    orphans = orphan_items(spark, folder)
+    for run in ("run_a", "run_b", "run_b"):
+        lake_io.append_run(orphans.drop("pipeline_run_id"), lake.orphan_log, run)
+    return spark.read.parquet(lake.orphan_log).select(*orphans.columns)
+
+
+def bi_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """The six reporting extracts written as CSV with a header, described as read back."""
+    from shoplake.plans.jobs import SINGLE_FILE_EXTRACTS
+    from shoplake.sources import bi
+    lake = _lake(spark, "bi_extracts")
+    enriched = enriched_orders(spark, folder)
+    snapshot = enrichment.order_snapshot(enriched)
+    rets = analytics.returns_enriched(clean_returns(spark, folder), snapshot)
+    frames = {
+        "enriched_orders": enriched,
+        "customer_spend_ranks": analytics.customer_spend_ranks(analytics.customer_lifetime_spend(enriched)),
+        "category_revenue_share": analytics.category_revenue_share(analytics.category_monthly_revenue(enriched)),
+        "return_rate_category": analytics.return_rate(snapshot, rets, "category"),
+        "return_rate_tier": analytics.return_rate(snapshot, rets, "customer_tier"),
+        "top_refund_customers": analytics.top_refund_customers(analytics.customer_refund_totals(rets)),
+    }
+    for _ in range(2):
+        bi.write_extracts(frames, lake.exports, SINGLE_FILE_EXTRACTS)
+    described = [bi.describe_extract(spark, f"{lake.exports}/{n}", n) for n in frames]
+    out = described[0]
+    for d in described[1:]:
+        out = out.unionByName(d)
+    return out
+
+
+def rolling_metrics_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Rolling metrics upserted twice into the keyed serving table, read back."""
+    from shoplake.sources import serving
+    lake = _lake(spark, "rolling_metrics_upsert")
+    rows = rolling_metrics(spark, folder)
+    for _ in range(2):
+        serving.upsert(rows, lake.serving("rolling_metrics"), ["customer_id", "metric_date"])
+    return serving.read_serving(spark, lake.serving("rolling_metrics")).select(*rows.columns)
+
+
+def category_revenue_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly category revenue upserted twice into the keyed serving table, read back."""
+    from shoplake.sources import serving
+    lake = _lake(spark, "category_revenue_upsert")
+    rows = category_revenue_series(spark, folder)
+    for _ in range(2):
+        serving.upsert(rows, lake.serving("category_daily_revenue"), ["category", "revenue_date"])
+    return serving.read_serving(spark, lake.serving("category_daily_revenue")).select(*rows.columns)
+
+
+# Jobs ------------------------------------------------------------------------------------------
+
+def ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ingest job over the raw extracts (run twice: a rerun leaves the same output); its audit."""
+    from shoplake.plans import jobs
+    lake = _lake(spark, "ingest_job")
+    raw = extracts.read_extracts(spark, folder)
+    jobs.ingest_job(spark, raw, lake, RUN_ID, NOW)
+    return jobs.ingest_job(spark, raw, lake, RUN_ID, NOW)
+
+
+def analytics_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest, then the analytics job; its per-output row counts."""
+    from shoplake.plans import jobs
+    lake = _lake(spark, "analytics_job")
+    jobs.ingest_job(spark, extracts.read_extracts(spark, folder), lake, RUN_ID, NOW)
+    return jobs.analytics_job(spark, lake, RUN_ID, NOW)
+
+
+def marts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest, then the marts job; the published objects with their row counts."""
+    from shoplake.plans import jobs
+    lake = _lake(spark, "marts_job")
+    jobs.ingest_job(spark, extracts.read_extracts(spark, folder), lake, RUN_ID, NOW)
+    return jobs.marts_job(spark, lake, AS_OF)
+
+
+def publish_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest, then publish staging views and mart tables; the published objects with row counts."""
+    from shoplake.plans import jobs
+    lake = _lake(spark, "publish_marts")
+    jobs.ingest_job(spark, extracts.read_extracts(spark, folder), lake, RUN_ID, NOW)
+    return jobs.publish_marts(spark, jobs.staging_frames(spark, lake, AS_OF), lake)
+
+
+def daily_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole daily batch from raw extracts to checked marts; the stacked stage report."""
+    from shoplake.plans import jobs
+    lake = _lake(spark, "daily_batch")
+    return jobs.daily_batch(spark, extracts.read_extracts(spark, folder), lake, RUN_ID, NOW, AS_OF)
+
+
+# Change capture --------------------------------------------------------------------------------
+
+def cdc_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Change messages decoded into event-log rows."""
+    from shoplake.streaming.cdc import cdc_events as decode
+    return decode(extracts.read_change_messages(spark, folder))
+
+
+def cdc_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Event-log rows of the last 30 days before the run's clock."""
+    from shoplake.streaming.cdc import cdc_retention as keep_recent
+    return keep_recent(cdc_events(spark, folder), NOW, 30)
+
+
+def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Change messages for customers from yesterday's and today's extracts."""
+    from shoplake.streaming.changes import snapshot_changes as derive
+    lineage = ["ingested_at", "pipeline_run_id"]
+    before = cleaning.clean_customers(extracts.read_prior_customers(spark, folder), RUN_ID, NOW).drop(*lineage)
+    after = clean_customers(spark, folder).drop(*lineage)
+    return derive(before, after, "customer_id", "customers")
+
+
+def cdc_consumer(spark: SparkSession, folder: str) -> DataFrame:
+    """The change consumer run, stopped, and restarted from its checkpoint; the event log read back."""
+    from shoplake.streaming import consumer
+    from shoplake.streaming.cdc import file_source
+    lake = _lake(spark, "cdc_consumer")
+    source = f"{folder}/cdc_messages.parquet"
+    for _ in range(2):
+        query = consumer.cdc_consumer(file_source(spark, source), lake.serving("events"),
+                                      lake.serving("_events_checkpoint"), trigger=None)
+        query.awaitTermination()
+    return consumer.read_event_log(spark, lake.serving("events"))
+
+
+def cdc_daily_event_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running counts per table, day and event type kept across a stop and a restart."""
+    from shoplake.streaming import consumer
+    from shoplake.streaming.cdc import file_source
+    lake = _lake(spark, "cdc_daily_event_counts")
+    source = f"{folder}/cdc_messages.parquet"
+    for _ in range(2):
+        query = consumer.run_daily_event_counts(file_source(spark, source), lake.serving("event_counts"),
+                                                lake.serving("_counts_checkpoint"), trigger=None)
+        query.awaitTermination()
+    return consumer.read_daily_event_counts(spark, lake.serving("event_counts"))
