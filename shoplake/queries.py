@@ -293,6 +293,11 @@ def csv_scan_typed(spark: SparkSession, folder: str) -> DataFrame:
     return csv_text.csv_scan_typed(extracts.read_table(spark, folder, "orders_csv_lines"))
 
 
+def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders CSV text parsed with the header's names and types inferred from the values."""
+    return csv_text.csv_scan_inferred(extracts.read_table(spark, folder, "orders_csv_lines"))
+
+
 def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Orders CSV text with malformed lines flagged for quarantine."""
     return csv_text.csv_quarantine(extracts.read_table(spark, folder, "orders_csv_lines"))
