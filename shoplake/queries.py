@@ -484,7 +484,7 @@ def cdc_consumer(spark: SparkSession, folder: str) -> DataFrame:
     from shoplake.streaming import consumer
     from shoplake.streaming.cdc import file_source
     lake = _lake(spark, "cdc_consumer")
-    source = f"{folder}/cdc_messages.parquet"
+    source = f"{folder}/cdc_messages*.parquet"
     for _ in range(2):
         query = consumer.cdc_consumer(file_source(spark, source), lake.serving("events"),
                                       lake.serving("_events_checkpoint"), trigger=None)
@@ -497,7 +497,7 @@ def cdc_daily_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     from shoplake.streaming import consumer
     from shoplake.streaming.cdc import file_source
     lake = _lake(spark, "cdc_daily_event_counts")
-    source = f"{folder}/cdc_messages.parquet"
+    source = f"{folder}/cdc_messages*.parquet"
     for _ in range(2):
         query = consumer.run_daily_event_counts(file_source(spark, source), lake.serving("event_counts"),
                                                 lake.serving("_counts_checkpoint"), trigger=None)
