@@ -19,7 +19,10 @@ from shoplake.operators.ranking import rank_desc_within
 
 
 def customer_order_days(enriched: DataFrame) -> DataFrame:
-    """Distinct (customer_id, order_date) pairs; undated orders give one row with a NULL date."""
+    """Distinct (customer_id, order_date) pairs; undated orders give one row with a NULL date.
+
+    Takes the enriched rows or, for the same pairs at less cost, the orders joined to customers.
+    """
     return enriched.select("customer_id", "order_date").distinct()
 
 

@@ -81,8 +81,13 @@ def order_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 # Analytics -------------------------------------------------------------------------------------
 
 def customer_order_days(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct (customer, order date) pairs."""
-    return analytics.customer_order_days(enriched_orders(spark, folder))
+    """Distinct (customer, order date) pairs of the enriched rows.
+
+    Every order of a known customer has at least one enriched row, and its
+    lines add no (customer, date) pair, so the pairs are read from the
+    orders joined to customers: the line table is never scanned or joined.
+    """
+    return analytics.customer_order_days(orders_with_customers(spark, folder))
 
 
 def customer_lifetime_spend(spark: SparkSession, folder: str) -> DataFrame:

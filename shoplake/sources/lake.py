@@ -1,9 +1,11 @@
 """Parquet lake writes and reads.
 
 Writes replace a folder's content (static overwrite) unless stated, and are
-range-partitioned on the partition columns first, so each output partition
-is written by few tasks and a large partition value is split by the sampled
-range bounds instead of landing in one task.
+range-partitioned on the partition columns first, so each task writes few
+partition folders. A row hash is the last range key: a partition value that
+holds a large share of the rows spans several sampled ranges and is written
+by several tasks, not one. The hash is deterministic, so a retried task
+gets the same rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,8 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None
     """Replace `path` with df as Parquet, partitioned by the given columns (none for a flat table)."""
     writer = df
     if partition_by:
-        writer = df.repartitionByRange(*partition_by).sortWithinPartitions(*partition_by)
+        spread = F.xxhash64(*df.columns)
+        writer = df.repartitionByRange(*partition_by, spread).sortWithinPartitions(*partition_by)
     w = writer.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
