@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.operators.joins import balanced_left_join
+from shoplake.operators.ranking import first_rows
 from shoplake.schemas import CUSTOMER_COLUMNS, ITEM_COLUMNS, ORDER_COLUMNS
 
 CLEAN_ORDER_COLUMNS = [
@@ -15,6 +16,14 @@ ITEM_ATTRIBUTES = ["item_id", "product_name", "category", "quantity", "unit_pric
 ENRICHED_COLUMNS = CLEAN_ORDER_COLUMNS + CUSTOMER_ATTRIBUTES + ITEM_ATTRIBUTES
 CLEAN_ITEM_COLUMNS = ["item_id", "order_id", "product_name", "category", "quantity", "unit_price",
                       "ingested_at", "pipeline_run_id"]
+WIDE_COLUMNS = [
+    "customer_id", "order_id", "order_date", "status", "total_amount", "discount_pct",
+    "item_id", "product_name", "category", "quantity", "unit_price",
+    "name", "email", "country", "customer_tier", "signup_date",
+]
+# The order of the wide table's preview: order and line first, then every
+# other column, so the preview is the same on every run.
+WIDE_PREVIEW_ORDER = ["order_id", "item_id"] + [c for c in WIDE_COLUMNS if c not in ("order_id", "item_id")]
 
 
 def orphan_items(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -70,11 +79,12 @@ def wide_orders(raw_orders: DataFrame, raw_items: DataFrame, raw_customers: Data
     with_lines = balanced_left_join(raw_orders.select(*ORDER_COLUMNS), lines, "order_id")
     customers = raw_customers.select(*CUSTOMER_COLUMNS)
     joined = with_lines.join(customers, "customer_id", "left")
-    return joined.select(
-        "customer_id", "order_id", "order_date", "status", "total_amount", "discount_pct",
-        "item_id", "product_name", "category", "quantity", "unit_price",
-        "name", "email", "country", "customer_tier", "signup_date",
-    )
+    return joined.select(*WIDE_COLUMNS)
+
+
+def wide_orders_preview(wide: DataFrame, n: int = 5) -> DataFrame:
+    """The first n rows of the wide order table by order id, item id, then the other columns."""
+    return first_rows(wide, WIDE_PREVIEW_ORDER, n)
 
 
 def order_snapshot(enriched: DataFrame) -> DataFrame:

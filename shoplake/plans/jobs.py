@@ -7,9 +7,10 @@ checkpoint folder, which cuts their lineage: an executor lost late in a job
 re-reads the checkpoint rather than recomputing the joins.
 """
 
+import logging
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake import schemas
@@ -31,6 +32,8 @@ CLEAN_COLUMNS = {
                   "pipeline_run_id"],
     "returns": ["return_id", "order_id", "return_date", "reason", "refund_amount", "ingested_at", "pipeline_run_id"],
 }
+log = logging.getLogger("shoplake")
+
 LAKE_PARTITIONS = {"orders": ["order_date"], "order_items": [], "customers": [], "returns": []}
 
 
@@ -244,3 +247,25 @@ def daily_batch(spark: SparkSession, raw: dict[str, DataFrame], lake: Lake, run_
     mart = marts_job(spark, lake, as_of)
     mart_rows = [("marts", r["name"], r["row_count"]) for r in mart.collect()]
     return _report(spark, ingest_rows + analytic_rows + mart_rows, "stage string, name string, row_count bigint")
+
+
+def prototype_extract(spark: SparkSession, raw: dict[str, DataFrame], lake: Lake, sample_rows: int = 5) -> DataFrame:
+    """The first look at a new extract: the wide order table, read through catalog tables.
+
+    Raw orders and customers are saved as Parquet tables `landing.orders` and
+    `landing.customers` in the catalog; the wide table joins them, as read
+    from the catalog, to the raw lines. One pass over the wide table yields
+    both the logged sample (its first `sample_rows` rows in the preview
+    order, a per-partition top-n) and the logged row count (an observed
+    metric of the same pass). Returns the wide table.
+    """
+    tables.ensure_database(spark, "landing", lake.database("landing"))
+    for table in ("orders", "customers"):
+        tables.write_table(raw[table], f"landing.{table}", lake.table("landing", table))
+    wide = enrichment.wide_orders(spark.table("landing.orders"), raw["order_items"], spark.table("landing.customers"))
+    seen = Observation("wide_orders")
+    sample = enrichment.wide_orders_preview(wide.observe(seen, F.count(F.lit(1)).alias("rows")), sample_rows)
+    for row in sample.collect():
+        log.info("wide order sample: %s", row.asDict())
+    log.info("wide order table: %d rows", seen.get["rows"])
+    return wide

@@ -68,9 +68,15 @@ def enriched_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wide_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw orders left-joined to raw lines and raw customers."""
+    """Raw orders and customers saved as catalog tables, joined to raw lines; sample and count logged."""
+    from shoplake.plans import jobs
+    return jobs.prototype_extract(spark, extracts.read_extracts(spark, folder), _lake(spark, "wide_orders"))
+
+
+def wide_orders_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first five rows of the raw wide order table by order id, item id, then the other columns."""
     raw = extracts.read_extracts(spark, folder)
-    return enrichment.wide_orders(raw["orders"], raw["order_items"], raw["customers"])
+    return enrichment.wide_orders_preview(enrichment.wide_orders(raw["orders"], raw["order_items"], raw["customers"]))
 
 
 def order_snapshot(spark: SparkSession, folder: str) -> DataFrame:
