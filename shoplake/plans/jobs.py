@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shoplake import schemas
 from shoplake.operators import analytics, cleaning, enrichment, marts, quality
 from shoplake.plans.layout import Lake
-from shoplake.sources import bi, lake as lake_io, serving, tables
+from shoplake.sources import bi, csv_text, lake as lake_io, serving, tables
 from shoplake.sources.storage import shared_root
 
 CLEANERS = {
@@ -269,3 +269,37 @@ def prototype_extract(spark: SparkSession, raw: dict[str, DataFrame], lake: Lake
         log.info("wide order sample: %s", row.asDict())
     log.info("wide order table: %d rows", seen.get["rows"])
     return wide
+
+
+QUARANTINE_AUDIT_COLUMNS = ["table_name", "good_rows", "bad_lines", "pipeline_run_id"]
+
+
+def quarantine_csv(spark: SparkSession, lines: DataFrame, lake: Lake, table: str, run_id: str) -> DataFrame:
+    """Split one extract's CSV text into typed good rows and malformed lines, in separate folders.
+
+    The flagged lines are checkpointed once, so both outputs come from the
+    same parse. Good rows replace `lake.landing(table)` and bad lines
+    `lake.quarantine(table)`; each output's row count is observed while it
+    is written, with no extra pass. The run's audit row (table_name,
+    good_rows, bad_lines) replaces its own run partition of the quarantine
+    audit, so a rerun leaves one row. Returns the audit row as read back.
+    """
+    checked = _checkpointed(csv_text.csv_quarantine(lines))
+    good, bad = csv_text.split_quarantine(checked)
+    counted = {}
+    for name, df, path in (("good_rows", good, lake.landing(table)), ("bad_lines", bad, lake.quarantine(table))):
+        seen = Observation(name)
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        counted[name] = seen.get["rows"]
+    log.info("%s: %d good rows, %d bad lines quarantined", table, counted["good_rows"], counted["bad_lines"])
+    audit = spark.createDataFrame([(table, counted["good_rows"], counted["bad_lines"], run_id)],
+                                  "table_name string, good_rows bigint, bad_lines bigint, pipeline_run_id string")
+    (
+        audit.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("table_name", "pipeline_run_id")
+        .parquet(lake.audit("quarantine"))
+    )
+    back = spark.read.parquet(lake.audit("quarantine"))
+    mine = (F.col("table_name") == F.lit(table)) & (F.col("pipeline_run_id") == F.lit(run_id))
+    return back.filter(mine).select(*QUARANTINE_AUDIT_COLUMNS)

@@ -12,6 +12,9 @@ class Lake:
     def raw(self, table: str) -> str:
         return f"{self.root}/raw/{table}"
 
+    def landing(self, table: str) -> str:
+        return f"{self.root}/landing/{table}"
+
     def quarantine(self, table: str) -> str:
         return f"{self.root}/quarantine/{table}"
 

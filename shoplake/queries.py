@@ -310,8 +310,24 @@ def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders CSV text with malformed lines flagged for quarantine."""
-    return csv_text.csv_quarantine(extracts.read_table(spark, folder, "orders_csv_lines"))
+    """Orders CSV text split into typed good rows and quarantined bad lines, read back as one flagged table.
+
+    The good rows and the bad lines are written to separate folders and
+    their counts to the quarantine audit; the result stacks the two outputs
+    as read back, a good row with is_bad false and a bad line with NULL values.
+    """
+    from pyspark.sql import functions as F
+
+    from shoplake.plans import jobs
+    from shoplake.schemas import ORDER_COLUMNS, ORDERS
+    lake = _lake(spark, "csv_quarantine")
+    jobs.quarantine_csv(spark, extracts.read_table(spark, folder, "orders_csv_lines"), lake, "orders", RUN_ID)
+    good = spark.read.parquet(lake.landing("orders")).select(
+        *ORDER_COLUMNS, F.lit(False).alias("is_bad"), F.lit(None).cast("string").alias("bad_line"))
+    bad = spark.read.parquet(lake.quarantine("orders")).select(
+        *[F.lit(None).cast(ORDERS[c].dataType).alias(c) for c in ORDER_COLUMNS],
+        F.lit(True).alias("is_bad"), "bad_line")
+    return good.unionByName(bad)
 
 
 # Writes read back ------------------------------------------------------------------------------

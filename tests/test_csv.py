@@ -46,3 +46,16 @@ def test_inferred_scan_types_columns_from_values(spark):
     assert types["total_amount"] == "double"
     assert types["order_id"] == "string"
     assert df.count() == 2
+
+
+def test_quarantine_job_writes_separate_outputs_and_audits_the_counts(spark, tmp_path):
+    from shoplake.plans import jobs
+    from shoplake.plans.layout import Lake
+    lake = Lake(str(tmp_path / "lake"))
+    for _ in range(2):
+        audit = [tuple(r) for r in jobs.quarantine_csv(spark, lines_frame(spark), lake, "orders", "run_q").collect()]
+        assert audit == [("orders", 2, 4, "run_q")]
+    assert sorted(r.order_id for r in spark.read.parquet(lake.landing("orders")).collect()) == ["o1", "o5"]
+    quarantined = spark.read.parquet(lake.quarantine("orders")).collect()
+    assert sorted(r.bad_line.split(",")[0] for r in quarantined) == ["o2", "o3", "o4", "o6"]
+    assert spark.read.parquet(lake.audit("quarantine")).count() == 1
