@@ -8,6 +8,8 @@ re-reads the checkpoint rather than recomputing the joins.
 """
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -233,12 +235,44 @@ def marts_job(spark: SparkSession, lake: Lake, as_of: date) -> DataFrame:
     return published
 
 
+@contextmanager
+def single_run(spark: SparkSession, lake: Lake, run_id: str) -> Iterator[None]:
+    """Hold the lake's run marker while a batch runs, so only one batch writes the lake at a time.
+
+    The marker file is created only if absent (one atomic file-system call),
+    so of two batches started together exactly one proceeds; the other stops
+    with an error naming the marker. The marker is removed when the batch
+    ends, failed or not. A marker left by a crashed driver blocks later
+    batches until an operator has checked that no batch runs and removed it.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(lake.run_marker)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        marker = fs.create(path, False)
+    except Exception as e:
+        raise RuntimeError(f"a batch is already running on this lake (marker {lake.run_marker})") from e
+    marker.writeBytes(run_id)
+    marker.close()
+    try:
+        yield
+    finally:
+        fs.delete(path, False)
+
+
 def daily_batch(spark: SparkSession, raw: dict[str, DataFrame], lake: Lake, run_id: str, now: datetime,
                 as_of: date) -> DataFrame:
     """Ingest, staging, analytics, marts and checks, in order; a failing stage stops the rest.
 
-    Returns the stacked stage reports (stage, name, row_count).
+    Runs while holding the lake's run marker (see single_run). Returns the
+    stacked stage reports (stage, name, row_count).
     """
+    with single_run(spark, lake, run_id):
+        return _daily_stages(spark, raw, lake, run_id, now, as_of)
+
+
+def _daily_stages(spark: SparkSession, raw: dict[str, DataFrame], lake: Lake, run_id: str, now: datetime,
+                  as_of: date) -> DataFrame:
     ingest = ingest_job(spark, raw, lake, run_id, now)
     ingest_rows = [("ingest", r["table_name"], r["rows_cleaned"]) for r in ingest.collect()]
     publish_staging(staging_frames(spark, lake, as_of))

@@ -42,5 +42,9 @@ class Lake:
     def exports(self) -> str:
         return f"{self.root}/exports"
 
+    @property
+    def run_marker(self) -> str:
+        return f"{self.root}/_batch_running"
+
     def marts(self, name: str) -> str:
         return f"{self.root}/marts/{name}"
