@@ -261,18 +261,23 @@ def agg_return_analysis(returns: DataFrame, int_enriched: DataFrame) -> DataFram
 
     Measures count rows of returns_by_item (a return once per line of its
     order), but that fan-out is never materialised: the enriched lines are
-    first reduced to (order, category) and (order, tier) line counts, each
-    return is joined to those few rows and weighted by the line count.
+    reduced once to (order, category, tier) line counts, combined map-side,
+    so the line table is read and shuffled a single time; the (order,
+    category) and (order, tier) counts are summed from that small table.
+    Each return is joined to those few rows and weighted by the line count.
     Returns that match no order fall into the NULL value with weight 1.
     Sorted by dimension_type, then total_refunded descending with NULLs first.
     """
     staged = returns.select(
         F.col("order_id").alias("_order_key"), "return_id", "refund_amount", "refund_exceeds_order"
     )
+    per_order = int_enriched.groupBy(F.col("order_id").alias("_order_key"), "category", "customer_tier").agg(
+        F.count(F.lit(1)).alias("_lines")
+    )
     stacked = None
     for dimension in ("category", "customer_tier"):
-        lines = int_enriched.groupBy(F.col("order_id").alias("_order_key"), F.col(dimension)).agg(
-            F.count(F.lit(1)).alias("_lines")
+        lines = per_order.groupBy("_order_key", dimension).agg(
+            F.sum("_lines").alias("_lines")
         ).withColumn("order_id", F.col("_order_key"))
         weighted = balanced_left_join(staged, lines, "_order_key").withColumn(
             "_lines", F.coalesce(F.col("_lines"), F.lit(1).cast("long"))
