@@ -60,7 +60,8 @@ def ingest_job(spark: SparkSession, raw: dict[str, DataFrame], lake: Lake, run_i
     Cleaned orders go to Parquet partitioned by order_date, the other three
     to flat Parquet, and each replaces its raw database table (read back
     from the lake, not recomputed). Lines that did not fit a schema
-    (`bad_lines`) go to quarantine folders. The audit is written as a table
+    (`bad_lines`) go to quarantine folders, and their counts to the
+    quarantine audit (see quarantine_csv). The audit is written as a table
     partitioned by run id and returned as read back.
     """
     tables.ensure_database(spark, "raw", lake.database("raw"))
@@ -69,12 +70,17 @@ def ingest_job(spark: SparkSession, raw: dict[str, DataFrame], lake: Lake, run_i
         lake_io.write_partitioned(cleaned, lake.raw(table), LAKE_PARTITIONS[table])
         written = lake_io.read_partitioned(spark, lake.raw(table), CLEAN_COLUMNS[table])
         tables.write_table(written, f"raw.{table}", lake.table("raw", table), jdbc)
+    quarantined = {}
     for table, bad in (bad_lines or {}).items():
-        bad.write.mode("overwrite").parquet(lake.quarantine(table))
+        quarantined[table] = _write_counted(bad, lake.quarantine(table), f"{table}_bad_lines")
     columns = {t: s.fieldNames() for t, s in schemas.EXTRACTS.items()}
     audit = quality.ingest_audit({t: raw[t] for t in CLEANERS}, columns, run_id)
     lake_io.append_run(audit, lake.audit("ingest"), run_id)
     back = spark.read.parquet(lake.audit("ingest")).filter(F.col("pipeline_run_id") == F.lit(run_id))
+    if quarantined:
+        read = {r["table_name"]: r["rows_read"] for r in back.select("table_name", "rows_read").collect()}
+        for table, count in quarantined.items():
+            _audit_quarantine(spark, lake, table, read[table], count, run_id)
     return back.select("table_name", "rows_read", "rows_distinct", "rows_rejected", "rows_cleaned",
                        "pipeline_run_id")
 
@@ -320,13 +326,23 @@ def quarantine_csv(spark: SparkSession, lines: DataFrame, lake: Lake, table: str
     """
     checked = _checkpointed(csv_text.csv_quarantine(lines))
     good, bad = csv_text.split_quarantine(checked)
-    counted = {}
-    for name, df, path in (("good_rows", good, lake.landing(table)), ("bad_lines", bad, lake.quarantine(table))):
-        seen = Observation(name)
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-        counted[name] = seen.get["rows"]
-    log.info("%s: %d good rows, %d bad lines quarantined", table, counted["good_rows"], counted["bad_lines"])
-    audit = spark.createDataFrame([(table, counted["good_rows"], counted["bad_lines"], run_id)],
+    good_rows = _write_counted(good, lake.landing(table), f"{table}_good_rows")
+    bad_count = _write_counted(bad, lake.quarantine(table), f"{table}_bad_lines")
+    return _audit_quarantine(spark, lake, table, good_rows, bad_count, run_id)
+
+
+def _write_counted(df: DataFrame, path: str, name: str) -> int:
+    """Replace `path` with df as Parquet; the row count is observed during the write (no extra pass)."""
+    seen = Observation(name)
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return seen.get["rows"]
+
+
+def _audit_quarantine(spark: SparkSession, lake: Lake, table: str, good_rows: int, bad_lines: int,
+                      run_id: str) -> DataFrame:
+    """Replace the (table, run) partition of the quarantine audit with one row; return it as read back."""
+    log.info("%s: %d good rows, %d bad lines quarantined", table, good_rows, bad_lines)
+    audit = spark.createDataFrame([(table, good_rows, bad_lines, run_id)],
                                   "table_name string, good_rows bigint, bad_lines bigint, pipeline_run_id string")
     (
         audit.write.mode("overwrite")
@@ -337,3 +353,18 @@ def quarantine_csv(spark: SparkSession, lines: DataFrame, lake: Lake, table: str
     back = spark.read.parquet(lake.audit("quarantine"))
     mine = (F.col("table_name") == F.lit(table)) & (F.col("pipeline_run_id") == F.lit(run_id))
     return back.filter(mine).select(*QUARANTINE_AUDIT_COLUMNS)
+
+
+def ingest_csv_job(spark: SparkSession, csv_root: str, lake: Lake, run_id: str, now: datetime,
+                   jdbc: tables.Jdbc | None = None) -> DataFrame:
+    """The ingest job over CSV extracts: `<csv_root>/<table>` for orders, order_items, customers, returns.
+
+    Each extract (a file or a folder of files with a header) is read with its
+    fixed schema; lines that do not fit go to quarantine and are counted in
+    the quarantine audit, the rest are cleaned as in ingest_job. Returns
+    ingest_job's audit.
+    """
+    good, bad = {}, {}
+    for table in CLEANERS:
+        good[table], bad[table] = csv_text.read_csv_quarantined(spark, f"{csv_root}/{table}", schemas.EXTRACTS[table])
+    return ingest_job(spark, good, lake, run_id, now, bad_lines=bad, jdbc=jdbc)
