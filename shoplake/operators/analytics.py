@@ -37,7 +37,10 @@ def customer_lifetime_spend(enriched: DataFrame) -> DataFrame:
 
 
 def customer_lifetime_spend_per_order(enriched: DataFrame) -> DataFrame:
-    """Net spend per (customer_id, country, name), each distinct (order_id, net_amount) counted once."""
+    """Net spend per (customer_id, country, name), each distinct (order_id, net_amount) counted once.
+
+    Takes the enriched rows or, for the same result at less cost, the orders joined to customers.
+    """
     pairs = enriched.select("customer_id", "country", "name", "order_id", "net_amount").distinct()
     return pairs.groupBy("customer_id", "country", "name").agg(
         money_double(F.sum(as_money("net_amount"))).alias("lifetime_net_spend")
@@ -220,7 +223,9 @@ def rolling_metrics(days_counted: DataFrame, enriched: DataFrame, now: datetime)
     """Serving rows per customer and order day: 7-day order-day count and 7-day net spend.
 
     rolling_7d_spend counts each distinct (order_id, net_amount) once and is 0
-    when there is none; last_updated is the run's clock.
+    when there is none; last_updated is the run's clock. `enriched` may be the
+    enriched rows or, for the same result at less cost, the orders joined to
+    customers: only distinct order-level values are used.
     """
     dated = days_counted.filter(F.col("order_date").isNotNull())
     spend = rolling_7d_spend(enriched, days_counted.select("customer_id", "order_date"))

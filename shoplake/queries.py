@@ -102,8 +102,12 @@ def customer_lifetime_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_lifetime_spend_per_order(spark: SparkSession, folder: str) -> DataFrame:
-    """Lifetime net spend per (customer, country, name), each order's money once."""
-    return analytics.customer_lifetime_spend_per_order(enriched_orders(spark, folder))
+    """Lifetime net spend per (customer, country, name), each order's money once.
+
+    Only distinct order- and customer-level values are summed, which the line
+    join only repeats, so they are read from the orders joined to customers.
+    """
+    return analytics.customer_lifetime_spend_per_order(orders_with_customers(spark, folder))
 
 
 def customer_spend_ranks(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,10 +172,15 @@ def refund_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rolling_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Serving rows: 7-day order-day count and 7-day net spend per customer order day."""
-    enriched = enriched_orders(spark, folder)
-    counted = analytics.rolling_7d_order_counts(analytics.customer_order_days(enriched))
-    return analytics.rolling_metrics(counted, enriched, NOW)
+    """Serving rows: 7-day order-day count and 7-day net spend per customer order day.
+
+    Both measures use distinct order-level values (customer, order, date, net
+    amount), which the line join only repeats, so they are read from the
+    orders joined to customers and the line table is never scanned.
+    """
+    orders = orders_with_customers(spark, folder)
+    counted = analytics.rolling_7d_order_counts(analytics.customer_order_days(orders))
+    return analytics.rolling_metrics(counted, orders, NOW)
 
 
 def category_revenue_series(spark: SparkSession, folder: str) -> DataFrame:
