@@ -87,21 +87,31 @@ def wide_orders_preview(wide: DataFrame, n: int = 5) -> DataFrame:
     return first_rows(wide, WIDE_PREVIEW_ORDER, n)
 
 
+def _first_by(df: DataFrame, key: str, fields: list[str]) -> DataFrame:
+    """Per key, the row that is smallest in `fields` order, NULLs last in each field, as struct `first`.
+
+    A min over a struct, which aggregates partially on the map side, so a
+    key with millions of rows is reduced before the shuffle.
+    """
+    ordering = []
+    for f in fields:
+        ordering += [F.col(f).isNull().alias(f"{f}_missing"), F.col(f).alias(f)]
+    return df.groupBy(key).agg(F.min(F.struct(*ordering)).alias("first"))
+
+
+SNAPSHOT_LINE_FIELDS = ["item_id", "category"]
+SNAPSHOT_ORDER_FIELDS = ["customer_id", "name", "customer_tier", "net_amount"]
+
+
 def order_snapshot(enriched: DataFrame) -> DataFrame:
     """One row per order: customer, name, one category, tier and net amount.
 
     The row chosen is the order's first enriched row ordered by item_id,
     category, customer_id, name, customer_tier (code-point order) and
     net_amount, NULLs last throughout; so an order takes the category of its
-    lowest item id. It is a min over a struct, which aggregates partially on
-    the map side, so an order with millions of lines is reduced before the
-    shuffle instead of being sorted in one task.
+    lowest item id.
     """
-    fields = ["item_id", "category", "customer_id", "name", "customer_tier", "net_amount"]
-    ordering = []
-    for f in fields:
-        ordering += [F.col(f).isNull().alias(f"{f}_missing"), F.col(f).alias(f)]
-    first = enriched.groupBy("order_id").agg(F.min(F.struct(*ordering)).alias("first"))
+    first = _first_by(enriched, "order_id", SNAPSHOT_LINE_FIELDS + SNAPSHOT_ORDER_FIELDS)
     return first.select(
         "order_id",
         F.col("first.customer_id").alias("customer_id"),
@@ -110,3 +120,26 @@ def order_snapshot(enriched: DataFrame) -> DataFrame:
         F.col("first.customer_tier").alias("customer_tier"),
         F.col("first.net_amount").alias("net_amount"),
     )
+
+
+def order_snapshot_from_parts(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
+    """order_snapshot(enriched_orders(orders, customers, items)), without building the enriched rows.
+
+    An order's enriched rows pair each of its order-and-customer rows with
+    each of its lines (or with NULL line values when it has none). In the
+    snapshot order the line fields come first, so the first pairing is the
+    order's first line with its first order-and-customer row. Each side is
+    reduced to that first row per order and the two are joined one to one:
+    the line table is aggregated, never joined line by line.
+    """
+    lines = _first_by(items.select("order_id", *ITEM_ATTRIBUTES), "order_id", SNAPSHOT_LINE_FIELDS)
+    owc = _first_by(orders_with_customers(orders, customers), "order_id", SNAPSHOT_ORDER_FIELDS)
+    joined = owc.join(lines.withColumnRenamed("first", "line"), "order_id", "left")
+    return joined.select(
+        "order_id",
+        F.col("first.customer_id").alias("customer_id"),
+        F.col("first.name").alias("name"),
+        F.col("line.category").alias("category"),
+        F.col("first.customer_tier").alias("customer_tier"),
+        F.col("first.net_amount").alias("net_amount"),
+    )

@@ -80,8 +80,14 @@ def wide_orders_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per order with customer, name, one category, tier and net amount."""
-    return enrichment.order_snapshot(enriched_orders(spark, folder))
+    """One row per order with customer, name, one category, tier and net amount.
+
+    Built from each order's first line and first order-and-customer row, so
+    the enriched rows are never built line by line.
+    """
+    return enrichment.order_snapshot_from_parts(
+        clean_orders(spark, folder), clean_customers(spark, folder), clean_order_items(spark, folder)
+    )
 
 
 # Analytics -------------------------------------------------------------------------------------
@@ -142,16 +148,14 @@ def returns_enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 def return_rate_category(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, returns and returns per 100 orders by snapshot category."""
-    enriched = enriched_orders(spark, folder)
-    snapshot = enrichment.order_snapshot(enriched)
+    snapshot = order_snapshot(spark, folder)
     rets = analytics.returns_enriched(clean_returns(spark, folder), snapshot)
     return analytics.return_rate(snapshot, rets, "category")
 
 
 def return_rate_tier(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, returns and returns per 100 orders by customer tier."""
-    enriched = enriched_orders(spark, folder)
-    snapshot = enrichment.order_snapshot(enriched)
+    snapshot = order_snapshot(spark, folder)
     rets = analytics.returns_enriched(clean_returns(spark, folder), snapshot)
     return analytics.return_rate(snapshot, rets, "customer_tier")
 

@@ -157,3 +157,8 @@ def test_gate_fails_on_an_unflagged_negative_net(spark, golden_raw, golden):
     assert failing == {"unflagged_negative_net": 1}
     with pytest.raises(Exception):
         quality.enforce_gate(report)
+
+
+def test_snapshot_from_parts_on_the_golden_shop(golden):
+    parts = enrichment.order_snapshot_from_parts(golden["orders"], golden["customers"], golden["items"])
+    assert rows(parts, *parts.columns) == rows(enrichment.order_snapshot(golden["enriched"]), *parts.columns)

@@ -83,3 +83,19 @@ def test_month_slice_reads_one_partition(spark, sf_small):
     plan = sliced._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(order_year" in plan
     assert sliced.count() == expected > 0
+
+
+def test_snapshot_from_parts_equals_the_snapshot_of_enriched_rows(spark, folder):
+    from shoplake.operators import enrichment
+    whole = enrichment.order_snapshot(q.enriched_orders(spark, folder))
+    assert multiset(q.order_snapshot(spark, folder)) == multiset(whole)
+
+
+def test_order_level_measures_equal_those_of_enriched_rows(spark, folder):
+    from shoplake.operators import analytics
+    enriched = q.enriched_orders(spark, folder)
+    spend = analytics.customer_lifetime_spend_per_order(enriched)
+    assert multiset(q.customer_lifetime_spend_per_order(spark, folder)) == multiset(spend)
+    days = analytics.rolling_7d_order_counts(analytics.customer_order_days(enriched))
+    metrics = analytics.rolling_metrics(days, enriched, q.NOW)
+    assert multiset(q.rolling_metrics(spark, folder)) == multiset(metrics)
