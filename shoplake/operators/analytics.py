@@ -8,7 +8,7 @@ count each order's money once.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,13 +26,20 @@ def customer_order_days(enriched: DataFrame) -> DataFrame:
     return enriched.select("customer_id", "order_date").distinct()
 
 
-def customer_lifetime_spend(enriched: DataFrame) -> DataFrame:
+def _weighted_net(weight: str | None) -> Column:
+    net = as_money("net_amount")
+    return net if weight is None else net * F.col(weight).cast(T.DecimalType(18, 0))
+
+
+def customer_lifetime_spend(enriched: DataFrame, weight: str | None = None) -> DataFrame:
     """Net spend per (customer_id, country, name), line fan-out kept, rounded to cents.
 
-    NULL is a group value; the spend is NULL when every net amount of the group is NULL.
+    NULL is a group value; the spend is NULL when every net amount of the
+    group is NULL. With `weight`, each row stands for that many enriched rows
+    (see weighted_order_rows).
     """
     return enriched.groupBy("customer_id", "country", "name").agg(
-        money_double(F.sum(as_money("net_amount"))).alias("lifetime_net_spend")
+        money_double(F.sum(_weighted_net(weight))).alias("lifetime_net_spend")
     )
 
 
@@ -77,13 +84,16 @@ def rolling_7d_order_counts(days: DataFrame) -> DataFrame:
     )
 
 
-def category_monthly_revenue(enriched: DataFrame) -> DataFrame:
-    """Net revenue by (year, month, category), line fan-out kept, rounded to cents."""
+def category_monthly_revenue(enriched: DataFrame, weight: str | None = None) -> DataFrame:
+    """Net revenue by (year, month, category), line fan-out kept, rounded to cents.
+
+    With `weight`, each row stands for that many enriched rows (see weighted_order_rows).
+    """
     return enriched.groupBy(
         F.year("order_date").alias("year"),
         F.month("order_date").alias("month"),
         F.col("category"),
-    ).agg(money_double(F.sum(as_money("net_amount"))).alias("category_monthly_revenue"))
+    ).agg(money_double(F.sum(_weighted_net(weight))).alias("category_monthly_revenue"))
 
 
 def category_revenue_share(monthly: DataFrame) -> DataFrame:

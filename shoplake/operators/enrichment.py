@@ -70,6 +70,22 @@ def enriched_orders(orders: DataFrame, customers: DataFrame, items: DataFrame) -
     return balanced_left_join(owc, lines, "order_id").select(*ENRICHED_COLUMNS)
 
 
+def weighted_order_rows(orders: DataFrame, customers: DataFrame, items: DataFrame, by: list[str]) -> DataFrame:
+    """Orders joined to customers, each with `_lines`: how many enriched rows it stands for.
+
+    An order-and-customer row appears in the enriched table once per line of
+    its order, or once when the order has none. With `by` (line columns such
+    as category) the row is split by those values and `_lines` counts the
+    order's lines with each value; an order without lines keeps one row with
+    NULL values and weight 1. Lines are counted per order first (combined
+    map-side, so a huge order is one row per value), which turns a sum over
+    the enriched rows into a weighted sum over this order-level table.
+    """
+    counts = items.groupBy("order_id", *by).agg(F.count(F.lit(1)).alias("_lines"))
+    joined = orders_with_customers(orders, customers).join(counts, "order_id", "left")
+    return joined.withColumn("_lines", F.coalesce(F.col("_lines"), F.lit(1).cast("long")))
+
+
 def wide_orders(raw_orders: DataFrame, raw_items: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """Raw orders left-joined to their raw lines, then to their raw customers; no order is lost.
 

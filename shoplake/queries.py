@@ -60,6 +60,14 @@ def orders_with_customers(spark: SparkSession, folder: str) -> DataFrame:
     return enrichment.orders_with_customers(clean_orders(spark, folder), clean_customers(spark, folder))
 
 
+def _weighted_orders(spark: SparkSession, folder: str, by: list[str]) -> DataFrame:
+    """Order-level rows weighted by how many enriched rows each stands for; sums over it equal
+    sums over the enriched rows, without the line-level join."""
+    return enrichment.weighted_order_rows(
+        clean_orders(spark, folder), clean_customers(spark, folder), clean_order_items(spark, folder), by
+    )
+
+
 def enriched_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders of known customers with each of their lines (itemless orders once)."""
     return enrichment.enriched_orders(
@@ -104,7 +112,7 @@ def customer_order_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_lifetime_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Lifetime net spend per (customer, country, name), line fan-out kept."""
-    return analytics.customer_lifetime_spend(enriched_orders(spark, folder))
+    return analytics.customer_lifetime_spend(_weighted_orders(spark, folder, []), weight="_lines")
 
 
 def customer_lifetime_spend_per_order(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,7 +141,7 @@ def rolling_7d_order_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Net revenue per (year, month, category), line fan-out kept."""
-    return analytics.category_monthly_revenue(enriched_orders(spark, folder))
+    return analytics.category_monthly_revenue(_weighted_orders(spark, folder, ["category"]), weight="_lines")
 
 
 def category_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,10 +196,15 @@ def rolling_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_revenue_series(spark: SparkSession, folder: str) -> DataFrame:
-    """Serving rows: monthly revenue and distinct orders per category and month start."""
-    enriched = enriched_orders(spark, folder)
-    shares = analytics.category_revenue_share(analytics.category_monthly_revenue(enriched))
-    return analytics.category_revenue_series(shares, enriched)
+    """Serving rows: monthly revenue and distinct orders per category and month start.
+
+    Both come from the orders split by the categories of their lines and
+    weighted by line counts: the distinct (order, category) pairs are those
+    of the enriched rows, so no line-level join is made.
+    """
+    weighted = _weighted_orders(spark, folder, ["category"])
+    shares = analytics.category_revenue_share(analytics.category_monthly_revenue(weighted, weight="_lines"))
+    return analytics.category_revenue_series(shares, weighted)
 
 
 # Staging and marts -----------------------------------------------------------------------------

@@ -99,3 +99,14 @@ def test_order_level_measures_equal_those_of_enriched_rows(spark, folder):
     days = analytics.rolling_7d_order_counts(analytics.customer_order_days(enriched))
     metrics = analytics.rolling_metrics(days, enriched, q.NOW)
     assert multiset(q.rolling_metrics(spark, folder)) == multiset(metrics)
+
+
+def test_weighted_order_sums_equal_sums_over_enriched_rows(spark, folder):
+    from shoplake.operators import analytics
+    enriched = q.enriched_orders(spark, folder)
+    assert multiset(q.customer_lifetime_spend(spark, folder)) == multiset(analytics.customer_lifetime_spend(enriched))
+    assert multiset(q.category_monthly_revenue(spark, folder)) == multiset(
+        analytics.category_monthly_revenue(enriched))
+    shares = analytics.category_revenue_share(analytics.category_monthly_revenue(enriched))
+    assert multiset(q.category_revenue_series(spark, folder)) == multiset(
+        analytics.category_revenue_series(shares, enriched))
