@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplake.functions import (
     as_money,
@@ -118,11 +119,34 @@ def fct_orders(int_enriched: DataFrame, returns: DataFrame) -> DataFrame:
     )
 
 
-def customer_order_stats(int_enriched: DataFrame) -> DataFrame:
-    """Per customer: distinct orders, line-fanned net spend, first and last order date, distinct categories."""
+def weighted_order_categories(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
+    """Staged orders of known customers split by line category, with `_lines` per (order row, category).
+
+    Takes stg_orders, stg_customers and stg_order_items. Each row stands for
+    `_lines` rows of int_enriched_orders (an order without lines: one row,
+    NULL category, weight 1), so distinct orders and categories, dates and
+    weighted sums equal those over int_enriched_orders. Lines are counted per
+    (order, category) first, combined map-side; no line-level join is made.
+    """
+    counts = items.groupBy("order_id", "category").agg(F.count(F.lit(1)).alias("_lines"))
+    with_customers = orders.select("customer_id", "order_id", "order_date", "net_amount").join(
+        customers.select("customer_id"), "customer_id", "inner"
+    )
+    joined = with_customers.join(counts, "order_id", "left")
+    return joined.withColumn("_lines", F.coalesce(F.col("_lines"), F.lit(1).cast("long")))
+
+
+def customer_order_stats(int_enriched: DataFrame, weight: str | None = None) -> DataFrame:
+    """Per customer: distinct orders, line-fanned net spend, first and last order date, distinct categories.
+
+    With `weight`, each row stands for that many base rows (see weighted_order_categories).
+    """
+    net = as_money("net_amount")
+    if weight is not None:
+        net = net * F.col(weight).cast(T.DecimalType(18, 0))
     return int_enriched.groupBy("customer_id").agg(
         F.count_distinct("order_id").alias("total_orders"),
-        money_double(F.sum(as_money("net_amount"))).alias("lifetime_net_spend"),
+        money_double(F.sum(net)).alias("lifetime_net_spend"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
         F.count_distinct("category").alias("categories_purchased"),
@@ -148,15 +172,17 @@ def customer_return_stats(orders: DataFrame, returns: DataFrame) -> DataFrame:
 
 
 def dim_customers(
-    customers: DataFrame, int_enriched: DataFrame, orders: DataFrame, returns: DataFrame
+    customers: DataFrame, int_enriched: DataFrame, orders: DataFrame, returns: DataFrame,
+    weight: str | None = None,
 ) -> DataFrame:
     """Every staged customer row with lifetime order, spend, category and return measures.
 
     Counts and sums default to 0, dates stay NULL, and the personal return
     rate is returns per 100 orders (0 without orders). Both statistics tables
     hold one row per customer id, so the joins never multiply rows.
+    `int_enriched` may be weighted rows with `weight` (see weighted_order_categories).
     """
-    stats = customer_order_stats(int_enriched)
+    stats = customer_order_stats(int_enriched, weight)
     ret = customer_return_stats(orders, returns)
     joined = customers.join(stats, "customer_id", "left").join(ret, "customer_id", "left")
     total_orders = F.coalesce(F.col("total_orders"), F.lit(0).cast("long"))

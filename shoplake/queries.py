@@ -247,8 +247,14 @@ def fct_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_order_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Per customer: orders, spend, first and last date, categories."""
-    return marts.customer_order_stats(int_enriched_orders(spark, folder))
+    """Per customer: orders, spend, first and last date, categories (from line-weighted order rows)."""
+    return marts.customer_order_stats(_weighted_order_categories(spark, folder), weight="_lines")
+
+
+def _weighted_order_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.weighted_order_categories(
+        stg_orders(spark, folder), stg_customers(spark, folder), stg_order_items(spark, folder)
+    )
 
 
 def customer_return_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,10 +263,10 @@ def customer_return_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """The customer dimension mart."""
+    """The customer dimension mart; its order measures come from line-weighted order rows."""
     return marts.dim_customers(
-        stg_customers(spark, folder), int_enriched_orders(spark, folder), stg_orders(spark, folder),
-        stg_returns(spark, folder),
+        stg_customers(spark, folder), _weighted_order_categories(spark, folder), stg_orders(spark, folder),
+        stg_returns(spark, folder), weight="_lines",
     )
 
 

@@ -110,3 +110,12 @@ def test_weighted_order_sums_equal_sums_over_enriched_rows(spark, folder):
     shares = analytics.category_revenue_share(analytics.category_monthly_revenue(enriched))
     assert multiset(q.category_revenue_series(spark, folder)) == multiset(
         analytics.category_revenue_series(shares, enriched))
+
+
+def test_weighted_customer_dimension_equals_the_line_level_one(spark, folder):
+    from shoplake.operators import marts
+    whole = marts.dim_customers(q.stg_customers(spark, folder), q.int_enriched_orders(spark, folder),
+                                q.stg_orders(spark, folder), q.stg_returns(spark, folder))
+    assert multiset(q.dim_customers(spark, folder)) == multiset(whole)
+    stats = marts.customer_order_stats(q.int_enriched_orders(spark, folder))
+    assert multiset(q.customer_order_stats(spark, folder)) == multiset(stats)
