@@ -130,7 +130,7 @@ def weighted_order_categories(orders: DataFrame, customers: DataFrame, items: Da
     """
     counts = items.groupBy("order_id", "category").agg(F.count(F.lit(1)).alias("_lines"))
     with_customers = orders.select("customer_id", "order_id", "order_date", "net_amount").join(
-        customers.select("customer_id"), "customer_id", "inner"
+        customers.select("customer_id", "customer_tier"), "customer_id", "inner"
     )
     joined = with_customers.join(counts, "order_id", "left")
     return joined.withColumn("_lines", F.coalesce(F.col("_lines"), F.lit(1).cast("long")))
@@ -282,7 +282,7 @@ def _return_measures(rows: DataFrame, dimension: str, weight: str) -> DataFrame:
     ).select(F.lit(dimension).alias("dimension_type"), "*")
 
 
-def agg_return_analysis(returns: DataFrame, int_enriched: DataFrame) -> DataFrame:
+def agg_return_analysis(returns: DataFrame, int_enriched: DataFrame, weight: str | None = None) -> DataFrame:
     """Returns, refunds and anomalies by category and by customer tier, stacked and sorted.
 
     Measures count rows of returns_by_item (a return once per line of its
@@ -293,12 +293,14 @@ def agg_return_analysis(returns: DataFrame, int_enriched: DataFrame) -> DataFram
     Each return is joined to those few rows and weighted by the line count.
     Returns that match no order fall into the NULL value with weight 1.
     Sorted by dimension_type, then total_refunded descending with NULLs first.
+    `int_enriched` may be weighted rows with `weight` (see weighted_order_categories).
     """
     staged = returns.select(
         F.col("order_id").alias("_order_key"), "return_id", "refund_amount", "refund_exceeds_order"
     )
+    rows = F.count(F.lit(1)) if weight is None else F.sum(weight)
     per_order = int_enriched.groupBy(F.col("order_id").alias("_order_key"), "category", "customer_tier").agg(
-        F.count(F.lit(1)).alias("_lines")
+        rows.alias("_lines")
     )
     stacked = None
     for dimension in ("category", "customer_tier"):

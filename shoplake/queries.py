@@ -286,8 +286,9 @@ def returns_by_item(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def agg_return_analysis(spark: SparkSession, folder: str) -> DataFrame:
-    """The return-analysis mart by category and by tier, sorted."""
-    return marts.agg_return_analysis(stg_returns(spark, folder), int_enriched_orders(spark, folder))
+    """The return-analysis mart by category and by tier, sorted; line counts from line-weighted order rows."""
+    return marts.agg_return_analysis(stg_returns(spark, folder), _weighted_order_categories(spark, folder),
+                                     weight="_lines")
 
 
 # Approximate counts ----------------------------------------------------------------------------

@@ -119,3 +119,9 @@ def test_weighted_customer_dimension_equals_the_line_level_one(spark, folder):
     assert multiset(q.dim_customers(spark, folder)) == multiset(whole)
     stats = marts.customer_order_stats(q.int_enriched_orders(spark, folder))
     assert multiset(q.customer_order_stats(spark, folder)) == multiset(stats)
+
+
+def test_weighted_return_mart_equals_the_line_level_one(spark, folder):
+    from shoplake.operators import marts
+    whole = marts.agg_return_analysis(q.stg_returns(spark, folder), q.int_enriched_orders(spark, folder))
+    assert multiset(q.agg_return_analysis(spark, folder)) == multiset(whole)
