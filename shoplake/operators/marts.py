@@ -129,7 +129,9 @@ def weighted_order_categories(orders: DataFrame, customers: DataFrame, items: Da
     (order, category) first, combined map-side; no line-level join is made.
     """
     counts = items.groupBy("order_id", "category").agg(F.count(F.lit(1)).alias("_lines"))
-    with_customers = orders.select("customer_id", "order_id", "order_date", "net_amount").join(
+    with_customers = orders.select(
+        "customer_id", "order_id", "order_date", "order_month", "total_amount", "net_amount"
+    ).join(
         customers.select("customer_id", "customer_tier"), "customer_id", "inner"
     )
     joined = with_customers.join(counts, "order_id", "left")
@@ -202,22 +204,31 @@ def dim_customers(
     )
 
 
-def monthly_category_metrics(int_enriched: DataFrame) -> DataFrame:
+def monthly_category_metrics(int_enriched: DataFrame, weight: str | None = None) -> DataFrame:
     """Monthly measures per category over lines with a net amount (line fan-out kept).
 
     Distinct orders and customers; net sum, mean net per line, gross sum and
-    discount given, all exact before rounding to cents.
+    discount given, all exact before rounding to cents. `int_enriched` may be
+    weighted rows with `weight` (see weighted_order_categories).
     """
     rows = int_enriched.filter(F.col("net_amount").isNotNull())
     net = as_money("net_amount")
     gross = as_money("total_amount")
+    if weight is None:
+        def weighted(c):
+            return c
+        lines = F.count(F.lit(1))
+    else:
+        def weighted(c):
+            return c * F.col(weight).cast(T.DecimalType(18, 0))
+        lines = F.sum(weight)
     agg = rows.groupBy("order_month", "category").agg(
         F.count_distinct("order_id").alias("order_count"),
         F.count_distinct("customer_id").alias("unique_customers"),
-        F.sum(net).alias("_net"),
-        F.count(F.lit(1)).alias("_lines"),
-        F.sum(gross).alias("_gross"),
-        F.sum(gross - net).alias("_discount"),
+        F.sum(weighted(net)).alias("_net"),
+        lines.alias("_lines"),
+        F.sum(weighted(gross)).alias("_gross"),
+        F.sum(weighted(gross - net)).alias("_discount"),
     )
     return agg.select(
         "order_month",

@@ -271,8 +271,8 @@ def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_category_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly revenue measures per category."""
-    return marts.monthly_category_metrics(int_enriched_orders(spark, folder))
+    """Monthly revenue measures per category, from line-weighted order rows."""
+    return marts.monthly_category_metrics(_weighted_order_categories(spark, folder), weight="_lines")
 
 
 def agg_revenue_by_category_month(spark: SparkSession, folder: str) -> DataFrame:

@@ -125,3 +125,9 @@ def test_weighted_return_mart_equals_the_line_level_one(spark, folder):
     from shoplake.operators import marts
     whole = marts.agg_return_analysis(q.stg_returns(spark, folder), q.int_enriched_orders(spark, folder))
     assert multiset(q.agg_return_analysis(spark, folder)) == multiset(whole)
+
+
+def test_weighted_monthly_metrics_equal_the_line_level_ones(spark, folder):
+    from shoplake.operators import marts
+    whole = marts.monthly_category_metrics(q.int_enriched_orders(spark, folder))
+    assert multiset(q.monthly_category_metrics(spark, folder)) == multiset(whole)
