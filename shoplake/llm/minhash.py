@@ -14,7 +14,7 @@ BINS = 128
 _SHIFT = 64 - (BINS - 1).bit_length()
 #: The hash that marks an empty bin: larger than any real one in its bin.
 _EMPTY = (1 << _SHIFT) - 1
-_PROBES = 4
+_PROBES = 8
 
 
 def _at(array: Column, index: Column) -> Column:
@@ -28,7 +28,7 @@ def with_signature(docs: DataFrame, text: Column, name: str, shingle: int = 5) -
     a shingle is one shingle.
     """
     words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    w, s, m, d = (f"_{name}_{x}" for x in ("words", "hashes", "bins", "full"))
+    w, s, m, r, d = (f"_{name}_{x}" for x in ("words", "hashes", "bins", "real", "full"))
     docs = docs.withColumn(w, F.transform(words, lambda x: F.xxhash64(x)))
     several = F.transform(F.sequence(F.lit(0), F.size(w) - shingle), lambda i: F.xxhash64(*[_at(F.col(w), i + k) for k in range(shingle)]))
     hashes = F.when(F.size(w) >= shingle, several).otherwise(F.array(F.xxhash64(w)))
@@ -37,12 +37,15 @@ def with_signature(docs: DataFrame, text: Column, name: str, shingle: int = 5) -
     docs = docs.withColumn(s, F.sort_array(F.concat(hashes, markers)))
     bin_of = lambda h: F.shiftright(h, _SHIFT)
     docs = docs.withColumn(m, F.filter(F.col(s), lambda h, i: (i == 0) | (bin_of(h) != bin_of(_at(F.col(s), i - 1)))))
+    docs = docs.withColumn(r, F.filter(m, lambda h: h.bitwiseAND(F.lit(_EMPTY)) != _EMPTY))
     filled = lambda h: F.when(h.bitwiseAND(F.lit(_EMPTY)) != _EMPTY, h)
     probe = lambda i, turn: F.xxhash64(i, F.lit(turn)).bitwiseAND(F.lit(BINS - 1)).cast("int")
-    ranked = lambda i: F.array_min(F.transform(F.filter(F.col(m), lambda h: h.bitwiseAND(F.lit(_EMPTY)) != _EMPTY), lambda h: F.struct(F.xxhash64(i, bin_of(h)), h.alias("h"))))["h"]
+    # The rank's lowest bits are replaced by the lender's place in the list, so that the smallest rank tells it.
+    rank = lambda i: lambda h, place: F.xxhash64(i, bin_of(h)).bitwiseAND(F.lit(-BINS)).bitwiseOR(place.cast("long"))
+    ranked = lambda i: _at(F.col(r), F.array_min(F.transform(r, rank(i))).bitwiseAND(F.lit(BINS - 1)).cast("int"))
     docs = docs.withColumn(d, F.transform(F.col(m), lambda h, i: F.coalesce(filled(h), *[filled(_at(F.col(m), probe(i, t))) for t in range(_PROBES)], ranked(i))))
     packed = F.transform(F.sequence(F.lit(1), F.lit(BINS), F.lit(8)), lambda k: F.aggregate(F.slice(d, k, 8), F.lit(0).cast("long"), lambda held, h: F.shiftleft(held, 8).bitwiseOR(h.bitwiseAND(F.lit(255)))))
-    return docs.withColumn(name, F.when(F.size(w) > 0, packed)).drop(w, s, m, d)
+    return docs.withColumn(name, F.when(F.size(w) > 0, packed)).drop(w, s, m, r, d)
 
 
 def as_text(signature: Column) -> Column:
