@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplake.schemas import CHANGE_VALUE
 
@@ -19,10 +20,13 @@ def decode_change_value(value: Column | str) -> Column:
     """Parse a message value (bytes or text) as a JSON object of the change fields.
 
     A NULL value, text that is not JSON, a cut-off document or a JSON value
-    that is not an object gives a struct whose fields are all NULL. Key names
+    that is not an object, also one with other text behind it, gives NULL fields. Key names
     are case-sensitive and other keys are ignored.
     """
-    return F.from_json(_c(value).cast("string"), CHANGE_VALUE, {"mode": "PERMISSIVE"})
+    # The parser stops after the first value and would accept what follows; in a list, junk is an error.
+    listed = F.concat(F.lit("["), _c(value).cast("string"), F.lit("]"))
+    parsed = F.from_json(listed, T.ArrayType(CHANGE_VALUE), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.get(F.get(F.filter(F.array(parsed), lambda values: F.size(values) == 1), F.lit(0)), F.lit(0))
 
 
 def cdc_event_type(op: Column | str) -> Column:

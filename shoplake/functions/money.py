@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 
 # Money read from a double: up to 16 integer digits and four decimals.
 MONEY = T.DecimalType(20, 4)
+# A percentage. Narrow enough for its product with money to keep every decimal within 38 digits.
+PERCENTAGE = T.DecimalType(9, 4)
 
 
 def _c(col: Column | str) -> Column:
@@ -42,7 +44,7 @@ def net_amount(total: Column | str, discount_pct: Column | str) -> Column:
     The discount is a percentage (12.5 means 12.5 %). No clamping: a discount
     above 100 gives a negative net.
     """
-    exact = as_money(total) * (F.lit(100) - as_money(discount_pct)) * F.lit(Decimal("0.01"))
+    exact = as_money(total) * (F.lit(100) - _c(discount_pct).cast(PERCENTAGE)) * F.lit(Decimal("0.01"))
     return money_double(exact)
 
 

@@ -76,7 +76,7 @@ def ingest_job(spark: SparkSession, raw: dict[str, DataFrame], lake: Lake, run_i
     columns = {t: s.fieldNames() for t, s in schemas.EXTRACTS.items()}
     audit = quality.ingest_audit({t: raw[t] for t in CLEANERS}, columns, run_id)
     lake_io.append_run(audit, lake.audit("ingest"), run_id)
-    back = spark.read.parquet(lake.audit("ingest")).filter(F.col("pipeline_run_id") == F.lit(run_id))
+    back = lake_io.read_runs(spark, lake.audit("ingest")).filter(F.col("pipeline_run_id") == F.lit(run_id))
     if quarantined:
         read = {r["table_name"]: r["rows_read"] for r in back.select("table_name", "rows_read").collect()}
         for table, count in quarantined.items():
@@ -116,7 +116,7 @@ def analytics_job(spark: SparkSession, lake: Lake, run_id: str, now: datetime,
     if jdbc is not None:
         tables.append_table(orphans.withColumn("pipeline_run_id", F.lit(run_id)), "raw.orphaned_order_items", jdbc)
     counts["orphaned_order_items"] = (
-        spark.read.parquet(lake.orphan_log).filter(F.col("pipeline_run_id") == F.lit(run_id)).count()
+        lake_io.read_runs(spark, lake.orphan_log).filter(F.col("pipeline_run_id") == F.lit(run_id)).count()
     )
 
     tables.write_table(enriched, "staging.enriched_orders", lake.table("staging", "enriched_orders"), jdbc)
@@ -350,7 +350,7 @@ def _audit_quarantine(spark: SparkSession, lake: Lake, table: str, good_rows: in
         .partitionBy("table_name", "pipeline_run_id")
         .parquet(lake.audit("quarantine"))
     )
-    back = spark.read.parquet(lake.audit("quarantine"))
+    back = lake_io.read_runs(spark, lake.audit("quarantine"))
     mine = (F.col("table_name") == F.lit(table)) & (F.col("pipeline_run_id") == F.lit(run_id))
     return back.filter(mine).select(*QUARANTINE_AUDIT_COLUMNS)
 

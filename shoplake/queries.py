@@ -14,7 +14,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators import analytics, approx, cleaning, enrichment, marts, quality
-from shoplake.sources import csv_text, extracts
+from shoplake.sources import csv_text, extracts, lake as lake_io
 
 RUN_ID = "run_test"
 NOW = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -426,7 +426,7 @@ def orphan_items_log(spark: SparkSession, folder: str) -> DataFrame:
     orphans = orphan_items(spark, folder)
     for run in ("run_a", "run_b", "run_b"):
         lake_io.append_run(orphans.drop("pipeline_run_id"), lake.orphan_log, run)
-    return spark.read.parquet(lake.orphan_log).select(*orphans.columns)
+    return lake_io.read_runs(spark, lake.orphan_log).select(*orphans.columns)
 
 
 def bi_extracts(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ gets the same rows.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -52,6 +53,13 @@ def read_month(spark: SparkSession, path: str, year: int, month: int) -> DataFra
     return df.filter((F.col("order_year") == F.lit(year)) & (F.col("order_month") == F.lit(month)))
 
 
+def read_runs(spark: SparkSession, path: str, run_column: str = "pipeline_run_id") -> DataFrame:
+    """A log written by `append_run`, run ids being text even where they look like numbers or dates."""
+    schema = spark.read.parquet(path).schema
+    as_text = T.StructType([T.StructField(f.name, T.StringType()) if f.name == run_column else f for f in schema])
+    return spark.read.schema(as_text).parquet(path)
+
+
 def append_run(df: DataFrame, path: str, run_id: str, run_column: str = "pipeline_run_id") -> None:
     """Append df to a log folder under its run id, replacing only that run's earlier rows.
 
