@@ -27,9 +27,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without any ten-word passage of the benchmark. What is left of a text after a cut reads broken, so the whole goes."""
+    """Documents without the ten-word passages of the benchmark; one that consists of them by more than half goes as a whole."""
     leaks = decontamination.find_leaks(docs, read_table(spark, folder, "benchmark"), window=10)
-    return decontamination.remove_leaks(docs, leaks, most_words=0, most_share=0.0)
+    return decontamination.remove_leaks(docs, leaks, most_words=0, most_share=0.5)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
