@@ -19,24 +19,37 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return told.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= 0.5)).select("doc.*")
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """(row, text, source, doc): every document with a key that only rows equal in all columns share, whatever their ids.
+
+    Keys sort by id, null last.
+    """
+    rest = [c for c in docs.columns if c not in ("doc_id", "text")]
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.sha2("text", 256).alias("digest"), F.struct(F.lit(0).alias("_"), *rest).alias("rest"))
+    return docs.select(key.alias("row"), "text", "source", F.struct("*").alias("doc"))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates; rows that repeat its id go too."""
-    groups = simhash.near_duplicate_groups(docs, shingle=3, most_bits=3)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.select("doc_id", F.struct("*").alias("doc")).join(kept, F.col("doc_id") == F.col("kept_id")).dropDuplicates(["doc_id"]).select("doc.*")
+    """The document with the smallest id of every group of near-duplicates. Different texts may share an id or have none."""
+    keyed = with_row_key(docs)
+    groups = simhash.near_duplicate_groups(keyed, shingle=3, most_bits=3, id_col="row")
+    kept = groups.where("row = component_id").select("row").distinct()
+    return keyed.select("row", "doc").join(kept, "row").dropDuplicates(["row"]).select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the ten-word passages of the benchmark; one that consists of them by more than half goes as a whole."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, folder, "benchmark"), window=10)
-    return decontamination.remove_leaks(docs, leaks, most_words=0, most_share=0.5)
+    keyed = with_row_key(docs).select("row", "doc.*")
+    leaks = decontamination.find_leaks(keyed, read_table(spark, folder, "benchmark"), window=10, id_col="row")
+    return decontamination.remove_leaks(keyed, leaks, most_words=0, most_share=0.5, id_col="row").drop("row")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix takes them, sources weighing 1, 2, 3 in turn; rows that it doesn't take go."""
-    mixed = mixing.mix(docs, mixing.word_count(F.col("text")), weight_cycle=(1, 2, 3), most_repeats=3)
-    taken = mixed.groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies")).where("copies > 0")
-    whole = docs.select("doc_id", F.struct("*").alias("doc")).join(taken, F.col("doc_id") == F.col("taken_id"))
+    keyed = with_row_key(docs)
+    mixed = mixing.mix(keyed, mixing.word_count(F.col("text")), weight_cycle=(1, 2, 3), most_repeats=3, id_col="row")
+    taken = mixed.where("copies > 0").select("row", "copies")
+    whole = keyed.select("row", "doc").dropDuplicates(["row"]).join(taken, "row")
     return whole.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 

@@ -9,3 +9,19 @@ def test_a_long_document_loses_only_the_benchmark_passage(spark, documents, tmp_
     docs = documents([f"{before} {PASSAGE} {after}", f"so {PASSAGE}", "nothing"])
     kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
     assert {r.doc_id: r.text for r in kept.collect()} == {0: f"{before}\n{after}", 2: "nothing"}
+
+
+def test_null_and_shared_ids_lose_no_text(spark, documents, tmp_path):
+    spark.createDataFrame([(1, PASSAGE)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    text = lambda k: " ".join(f"{k}{i}" for i in range(40))
+    texts = [text("a"), text("b"), text("c"), text("d"), text("d"), text("a"), f"{text('e')} {PASSAGE}", f"{text('f')} {PASSAGE}"]
+    docs = documents(texts, ids=[None, None, 7, 7, 3, None, None, 7])
+    own = lambda rows: sorted((str(r.doc_id), r.text) for r in rows.collect())
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert own(kept) == sorted([("None", texts[0]), ("None", texts[1]), ("7", texts[2]), ("3", texts[3]), ("None", texts[6]), ("7", texts[7])])
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, kept, str(tmp_path))
+    left = sorted([("None", texts[0]), ("None", texts[1]), ("7", texts[2]), ("3", texts[3]), ("None", text("e")), ("7", text("f"))])
+    assert clean.columns == docs.columns and own(clean) == left
+    # One source: the mix takes every row once, equal rows too.
+    assert own(corpus_pipeline.mix_sources(spark, clean.unionByName(clean), str(tmp_path))) == sorted(left * 2)
