@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shoplake.llm.common import cut_lineage
 
@@ -84,24 +85,50 @@ def with_level(calls: DataFrame) -> DataFrame:
     return calls.join(look.select("conv_id", "call_id", F.when(F.col("back").isNull(), F.col("level")).alias("level")), ["conv_id", "call_id"])
 
 
+def _last_call(calls: DataFrame, named: DataFrame) -> DataFrame:
+    """`named` (conv_id, call_id, turn, kind, ...) with `meant`: round and place of the last call of that id so far, or null.
+
+    Calls of the same turn count for kind 2, not for kind 0.
+    """
+    each = calls.select("conv_id", "call_id", "turn", F.lit(1).alias("kind"), F.struct("round", "place").alias("use"))
+    so_far = Window.partitionBy("conv_id", "call_id").orderBy("turn", "kind", "use").rowsBetween(Window.unboundedPreceding, 0)
+    both = each.unionByName(named, allowMissingColumns=True).withColumn("meant", F.last("use", ignorenulls=True).over(so_far))
+    return both.where("kind <> 1").drop("kind", "use")
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     """One row for each call, and for each result without a call, with its canonical JSON `record`.
 
     calls: conv_id, call_id, turn, name, arguments (JSON text), after (the call whose result
     it builds on, or null). results: conv_id, call_id, turn, content. Calls and results meet
-    by conv_id and call_id. Of rows that share both, the one with the lowest turn counts and
-    n_repeats tells how many more there were. Rows without a conv_id or call_id can't be
+    by conv_id and call_id. An id may be used again: a result belongs to the last call of its
+    id so far, as does `after`, and to the first one if none came before. Calls of one id and
+    turn take their results in order, one each; a result that is left over is a row of its own.
+    Only rows equal in all these columns are merged, and n_repeats tells how many more there
+    were. Rows without a conv_id or call_id can't be
     linked and stand alone. `level`, then `turn`, then `call_id` is an order in which every
     call comes after the one that it builds on. `status` is answered, unanswered, or orphan
-    for a result without a call; `problem` says what is wrong with the arguments, or null.
+    for a result that no call is left for; `problem` says what is wrong with the arguments, or null.
     Other columns aren't read. Empty tables give an empty result.
     """
-    call, result = F.struct("turn", "name", "arguments", "after"), F.struct("turn", "content")
     keyed = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
-    first = lambda rows, one: rows.where(keyed).groupBy("conv_id", "call_id").agg(F.min(one).alias("one"), (F.count("*") - 1).alias("more"))
-    placed = with_level(cut_lineage(first(calls, call).select("conv_id", "call_id", "one.*", "more")))
-    answers = first(results, result).select("conv_id", "call_id", F.col("one.turn").alias("result_turn"), "one.content", F.col("more").alias("more_results"), F.lit(True).alias("answered"))
-    linked = placed.withColumn("called", F.lit(True)).join(answers, ["conv_id", "call_id"], "full")
+    key = ["conv_id", "call_id", "round", "place"]
+    once = lambda rows, *columns: rows.where(keyed).groupBy("conv_id", "call_id", *columns).agg((F.count("*") - 1).alias("more"))
+    # An id's calls of one turn are a round, and each has a place in it.
+    made = once(calls, "turn", "name", "arguments", "after").withColumn("round", F.dense_rank().over(Window.partitionBy("conv_id", "call_id").orderBy("turn")))
+    made = cut_lineage(made.withColumn("place", F.row_number().over(Window.partitionBy("conv_id", "call_id", "round").orderBy("name", "arguments", "after"))))
+
+    call, first = F.struct("call_id", "round", "place"), F.lit(1)
+    building = made.where("after is not null").select("conv_id", F.col("after").alias("call_id"), "turn", F.when(F.col("after") == F.col("call_id"), 0).otherwise(2).alias("kind"), call.alias("call"))
+    back = F.struct("call_id", F.coalesce("meant.round", first).alias("round"), F.coalesce("meant.place", first).alias("place"))
+    links = _last_call(made, building).select("conv_id", F.col("call").alias("call_id"), back.alias("after"))
+    links = links.unionByName(made.where("after is null").select("conv_id", call.alias("call_id")), allowMissingColumns=True)
+    placed = made.join(with_level(cut_lineage(links)).select("conv_id", "call_id.*", "level"), key)
+
+    answers = _last_call(made, once(results, "turn", "content").withColumn("kind", F.lit(2))).withColumn("round", F.coalesce("meant.round", first))
+    in_turn = Window.partitionBy("conv_id", "call_id", "round").orderBy(F.col("meant").isNull(), "turn", "content")
+    answers = answers.select("conv_id", "call_id", "round", F.row_number().over(in_turn).alias("place"), F.col("turn").alias("result_turn"), "content", F.col("more").alias("more_results"), F.lit(True).alias("answered"))
+    linked = placed.withColumn("called", F.lit(True)).join(answers, key, "full")
     alone = calls.where(~keyed).select("conv_id", "call_id", "turn", "name", "arguments", F.lit(True).alias("called"))
     alone = alone.unionByName(results.where(~keyed).select("conv_id", "call_id", F.col("turn").alias("result_turn"), "content", F.lit(True).alias("answered")), allowMissingColumns=True)
     rows = linked.unionByName(alone, allowMissingColumns=True).select(
