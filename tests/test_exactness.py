@@ -26,6 +26,15 @@ def test_csv_lines_with_quotes_backslashes_and_great_width(spark):
     assert len(typed) == 6 and typed["o1"].status == 'a "b", c' and typed["x"].status is None and typed["o5"].total_amount is None
 
 
+def test_a_quoted_field_may_hold_any_number_of_commas(spark):
+    # A deliberately extreme value, made up for the test.
+    status = "a," * 30_000
+    table = spark.createDataFrame([("f", 2, f'o1,c1,2024-01-01,"{status}",10,5'), ("f", 3, f'o2,c2,2024-01-01,"{status}",10,5' + "," * 30_000)], "file_name string, line_no long, line string")
+    good, bad = sorted(csv_text.csv_quarantine(table).collect(), key=lambda r: r.is_bad)
+    assert (good.order_id, good.status, good.total_amount, good.discount_pct, good.is_bad) == ("o1", status, 10.0, 5.0, False)
+    assert bad.is_bad and [(r.status, r.discount_pct) for r in csv_text.csv_scan_typed(table).collect()] == [(status, 5.0)] * 2
+
+
 def test_net_amount_is_rounded_once(spark):
     rows = spark.createDataFrame([(0.12, 12.5001), (100.0, 12.5), (0.05, 50.0), (9e15, 0.0), (None, 1.0)], "t double, d double")
     assert [r[0] for r in rows.select(net_amount("t", "d")).collect()] == [0.10, 87.5, 0.03, 9e15, None]
