@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.changes import decode_change_value
 from shoplake.functions.money import net_amount
 from shoplake.operators.ranking import rank_desc_within
+from shoplake.schemas import ORDER_COLUMNS
 from shoplake.sources import bi, csv_text, lake, tables
 
 
@@ -24,6 +25,10 @@ def test_csv_lines_with_quotes_backslashes_and_great_width(spark):
     assert {r.order_id: r.status for r in checked if r.order_id in ("o1", "o2")} == {"o1": 'a "b", c', "o2": "shipped\\"}
     typed = {r.order_id: r for r in csv_text.csv_scan_typed(table).collect()}
     assert len(typed) == 6 and typed["o1"].status == 'a "b", c' and typed["x"].status is None and typed["o5"].total_amount is None
+    header = spark.createDataFrame([("f", 1, ",".join(ORDER_COLUMNS))], table.schema)
+    inferred = {r.order_id: r for r in csv_text.csv_scan_inferred(table.unionByName(header)).collect()}
+    assert {k: r.status for k, r in inferred.items()} == {k: r.status for k, r in typed.items()}
+    assert (inferred["o1"].total_amount, inferred["o1"].discount_pct, inferred["o5"].total_amount) == ("10", 5, "oops")
 
 
 def test_a_quoted_field_may_hold_any_number_of_commas(spark):
