@@ -161,13 +161,15 @@ def drop_common_lines(docs: DataFrame, references: DataFrame, filters: DataFrame
     """Per row of `docs`: its id, n_lines, n_dropped and `kept`, the text without lines of `least_docs` or more documents.
 
     A null or empty text is one empty line. Lines shorter than `least_chars` always stay. Of
-    a text that loses all its lines the empty text remains. Rows that repeat an id must
-    repeat its text. An empty table gives an empty result.
+    a text that loses all its lines the empty text remains. Ids may be null or repeated. An
+    empty table gives an empty result.
     """
     spark = docs.sparkSession
     size = filters.agg(F.coalesce(F.sum(F.length("filter")), F.lit(0))).first()[0]
     held = spark.sparkContext.broadcast({r.shard: r["filter"] for r in filters.toLocalIterator()}) if size <= MOST_FILTER_BYTES else None
     kind = docs.schema[id_col].dataType.simpleString()
+    # Equal texts lose the same lines. The id only spreads the copies of a text.
+    row = F.struct(F.col(id_col).alias("id"), F.sha2(F.coalesce(text_col, F.lit("")), 256).alias("digest")).alias("row")
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = held and {s: CuckooFilter.from_bytes(f) for s, f in held.value.items()}
@@ -176,10 +178,10 @@ def drop_common_lines(docs: DataFrame, references: DataFrame, filters: DataFrame
                 (i, k) for i, t in enumerate(batch.column(1)) for k in {line_key(x, least_chars) for x in (t.as_py() or "").encode().split(b"\n")}
                 if k and (own is None or k[15] % SHARDS in own and k in own[k[15] % SHARDS])
             ]
-            yield pa.record_batch([batch.column(0).take(pa.array([i for i, _ in found], pa.int64())), pa.array([k for _, k in found], pa.binary())], names=["id", "key"])
+            yield pa.record_batch([batch.column(0).take(pa.array([i for i, _ in found], pa.int64())), pa.array([k for _, k in found], pa.binary())], names=["row", "key"])
 
     common = references.where(F.col("n_docs") >= least_docs).select("key")
-    drops = docs.select(id_col, text_col).mapInArrow(suspects, f"id {kind}, key binary").join(common, "key").groupBy("id").agg(F.collect_set("key").alias("keys"))
+    drops = docs.select(row, text_col).mapInArrow(suspects, f"row struct<id: {kind}, digest: string>, key binary").join(common, "key").groupBy("row").agg(F.collect_set("key").alias("keys"))
 
     def told(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,7 +195,7 @@ def drop_common_lines(docs: DataFrame, references: DataFrame, filters: DataFrame
             yield pa.record_batch([batch.column(0), pa.array(n, pa.int64()), pa.array(dropped, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())], names=[id_col, "n_lines", "n_dropped", "kept"])
 
     return (
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(drops, "id", "left").select("id", "text", "keys")
+        docs.select(row, F.col(text_col).alias("text")).join(drops, "row", "left").select("row.id", "text", "keys")
         .mapInArrow(told, f"`{id_col}` {kind}, n_lines long, n_dropped long, kept string")
     )
 

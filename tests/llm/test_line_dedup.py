@@ -75,3 +75,8 @@ def test_cuckoo_filter():
     assert not made.tags.any()
     with pytest.raises(KeyError):
         made.delete(some[0])
+
+
+def test_null_and_shared_ids_lose_common_lines(spark, documents):
+    rows = line_dedup.dedup_lines(documents(["all\na", "all\nb", "all\nc", "d", None], ids=[None, None, 7, 7, None]), least_docs=3).collect()
+    assert sorted((str(r.doc_id), r.n_dropped, r.kept) for r in rows) == [("7", 0, "d"), ("7", 1, "c"), ("None", 0, ""), ("None", 1, "a"), ("None", 1, "b")]
