@@ -45,12 +45,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix takes them, sources weighing 1, 2, 3 in turn; rows that it doesn't take go."""
+    """Documents as often as the mix takes them and in its order, sources weighing 1, 2, 3 in turn; rows that it doesn't take go."""
     keyed = with_row_key(docs)
     mixed = mixing.mix(keyed, mixing.word_count(F.col("text")), weight_cycle=(1, 2, 3), most_repeats=3, id_col="row")
-    taken = mixed.where("copies > 0").select("row", "copies")
-    whole = keyed.select("row", "doc").dropDuplicates(["row"]).join(taken, "row")
-    return whole.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
+    taken = mixed.where("copies > 0").select("*", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("turn"))
+    finish = F.when(F.col("turn") > 0, F.col("finish") + F.col("turn") * F.col("source_size") / F.col("target")).otherwise(F.col("finish"))
+    whole = keyed.select("row", "doc").dropDuplicates(["row"]).join(taken.select("row", finish.alias("finish")), "row")
+    return whole.orderBy("finish", "row").select("doc.*")
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

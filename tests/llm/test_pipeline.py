@@ -25,3 +25,12 @@ def test_null_and_shared_ids_lose_no_text(spark, documents, tmp_path):
     assert clean.columns == docs.columns and own(clean) == left
     # One source: the mix takes every row once, equal rows too.
     assert own(corpus_pipeline.mix_sources(spark, clean.unionByName(clean), str(tmp_path))) == sorted(left * 2)
+
+
+def test_the_mix_is_written_in_its_order(spark, documents, tmp_path):
+    docs = documents([f"{i} is a text of five" for i in range(24)], sources=["a"] * 18 + ["b"] * 6)
+    corpus_pipeline.mix_sources(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/mix")
+    files = sorted((tmp_path / "mix").glob("part-*"))
+    order = [r.source for f in files for r in spark.read.parquet(str(f)).collect()]
+    # b weighs twice as much as a and is repeated for it, so every third document is from a.
+    assert len(order) == 24 and all(sorted(order[k : k + 3]) == ["a", "b", "b"] for k in range(0, 24, 3))
