@@ -1,5 +1,6 @@
 """Helpers shared by the corpus operators."""
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -35,3 +36,17 @@ def runs(texts: pa.Array, most_bytes: int = 1 << 22) -> Iterator[tuple[int, int]
         held += size or 0
     if start < len(texts):
         yield start, len(texts)
+
+
+_SPACE = re.compile(rb"[\x20\x09-\x0D]")
+
+
+def word_pieces(data: bytes, most_bytes: int = 1 << 20) -> Iterator[bytes]:
+    """A UTF-8 text in pieces of about `most_bytes`, cut only where ASCII white space sets words apart."""
+    start = 0
+    while len(data) - start > most_bytes:
+        space = _SPACE.search(data, start + most_bytes)
+        end = space.start() if space else len(data)
+        yield data[start:end]
+        start = end
+    yield data[start:]

@@ -6,7 +6,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import decontamination, language_id, line_dedup, mixing, sharding, simhash, token_counts, toxicity
+from shoplake.llm import clustering, decontamination, filter_audit, language_id, line_dedup, mixing, quality, sharding, simhash, token_counts, toxicity
 from shoplake.llm.common import id_bucket, read_table
 
 
@@ -74,3 +74,30 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", sharding.stored_size(F.col("text")).alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from every language, step by step in each of their 120 orders.
+
+    A: under 200 words. B: under half of the words distinct. C: over 3 % capitals. D: an unwanted
+    symbol. E: a copy of an earlier document. Good and toxic documents lost are counted too.
+    """
+    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(
+        F.max((F.col("quality") == 1).cast("int")).alias("good"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic")
+    )
+    counts = filter_audit.count_failures(read_table(spark, folder, "documents"), filter_audit.text_failures, 4, labels)
+    return filter_audit.audit(counts, "ABCDE", ["good", "toxic"])
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learnt from three quarters of the labels."""
+    docs = read_table(spark, folder, "documents")
+    held_out = id_bucket("doc_id", 4) == 2
+    model = quality.train(docs, read_table(spark, folder, "labels").where(~held_out))
+    scored = quality.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """All 64-dimensional embeddings in 16 clusters after three rounds of k-means in whole numbers."""
+    return clustering.cluster(read_table(spark, folder, "embeddings"), clusters=16, rounds=3, dimensions=64, scale=64)
