@@ -17,7 +17,7 @@ from shoplake.functions.money import (
     rounded_mean,
 )
 from shoplake.functions.text import normalise_label
-from shoplake.functions.changes import cdc_event_type, cdc_record_id, decode_change_value, topic_table
+from shoplake.functions.changes import cdc_event_type, cdc_record_id, decode_change_value, read_json_object, topic_table
 
 __all__ = [
     "as_money",
@@ -35,6 +35,7 @@ __all__ = [
     "parse_date",
     "percent",
     "period_start",
+    "read_json_object",
     "refund_exceeds",
     "rounded_mean",
     "rounded_quotient",

@@ -6,6 +6,9 @@ from pyspark.sql import types as T
 
 from shoplake.schemas import CHANGE_VALUE
 
+_STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "__end"
+
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -16,17 +19,26 @@ def topic_table(topic: Column | str) -> Column:
     return F.substring_index(_c(topic), ".", -1)
 
 
-def decode_change_value(value: Column | str) -> Column:
-    """Parse a message value (bytes or text) as a JSON object of the change fields.
+def read_json_object(value: Column | str, schema: T.StructType) -> Column:
+    """Parse bytes or text as one JSON object with the fields of `schema`; NULL if it is anything else.
 
-    A NULL value, text that is not JSON, a cut-off document or a JSON value
-    that is not an object, also one with other text behind it, gives NULL fields. Key names
-    are case-sensitive and other keys are ignored.
+    A NULL value, text that is not valid JSON, a cut-off document, an object with other text
+    behind it and a JSON value that is not an object all give NULL. Key names are case-sensitive and other keys are ignored.
     """
-    # The parser stops after the first value and would accept what follows; in a list, junk is an error.
-    listed = F.concat(F.lit("["), _c(value).cast("string"), F.lit("]"))
-    parsed = F.from_json(listed, T.ArrayType(CHANGE_VALUE), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    return F.get(F.get(F.filter(F.array(parsed), lambda values: F.size(values) == 1), F.lit(0)), F.lit(0))
+    # The parser stops after the first value and would accept what follows. So the text is put in a list
+    # before an object that holds the text's own hash: the list has both only if the text is one JSON value.
+    text = _c(value).cast("string")
+    mark = F.xxhash64(text).cast("string")
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"'), mark, F.lit('"}]'))
+    parsed = F.from_json(listed, T.ArrayType(T.StructType([*schema.fields, T.StructField(_END, T.StringType())])), _STRICT_JSON)
+    # Through a one-element list, so that the text is parsed once.
+    whole = F.transform(F.array(parsed), lambda found: F.when((F.size(found) == 2) & (F.get(found, F.lit(1)).getField(_END) == mark), F.get(found, F.lit(0))))
+    return F.get(whole, F.lit(0))
+
+
+def decode_change_value(value: Column | str) -> Column:
+    """The change fields of a message value; NULL where it is not a JSON object (see read_json_object)."""
+    return read_json_object(value, CHANGE_VALUE)
 
 
 def cdc_event_type(op: Column | str) -> Column:

@@ -4,19 +4,19 @@ Amounts arrive as doubles. Every calculation reads them as decimals to four
 places, computes exactly in decimal, and rounds once at the end, halves away
 from zero, to two places. Means and percentages are rounded by exact integer
 division rather than by a decimal quotient of limited scale, so a result never
-suffers double rounding.
+suffers double rounding. An amount that no real payment has (10^26 and more, or one that
+is not finite) counts as missing in sums, so that one broken value cannot stop a job.
 """
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Money read from a double: up to 16 integer digits and four decimals.
-MONEY = T.DecimalType(20, 4)
-# A percentage. Narrow enough for its product with money to keep every decimal within 38 digits.
-PERCENTAGE = T.DecimalType(9, 4)
+# Money read from a double: up to 26 integer digits and four decimals. Sums have 8 digits more.
+MONEY = T.DecimalType(30, 4)
+# An order's total and a discount, narrow enough for their product to keep every decimal within 38 digits.
+_TOTAL, _MOST_TOTAL = T.DecimalType(20, 4), 1e16
+_PERCENTAGE, _MOST_PERCENTAGE = T.DecimalType(14, 4), 9.9e9
 
 
 def _c(col: Column | str) -> Column:
@@ -24,8 +24,8 @@ def _c(col: Column | str) -> Column:
 
 
 def as_money(col: Column | str) -> Column:
-    """Read a double amount as an exact decimal to four places."""
-    return _c(col).cast(MONEY)
+    """Read a double amount as an exact decimal to four places; NULL if it is too large to be money."""
+    return _c(col).try_cast(MONEY)
 
 
 def money_double(dec: Column) -> Column:
@@ -42,10 +42,14 @@ def net_amount(total: Column | str, discount_pct: Column | str) -> Column:
     """The total less its percentage discount, rounded to cents; NULL if either is NULL.
 
     The discount is a percentage (12.5 means 12.5 %). No clamping: a discount
-    above 100 gives a negative net.
+    above 100 gives a negative net. Totals from 10^16 and discounts from 9.9 * 10^9, where a
+    double has no exact cents, are multiplied as doubles; a net that is not finite is NULL.
     """
-    exact = as_money(total) * (F.lit(100) - _c(discount_pct).cast(PERCENTAGE)) * F.lit(Decimal("0.01"))
-    return money_double(exact)
+    amount, discount = _c(total), _c(discount_pct)
+    usual = (F.abs(amount) < _MOST_TOTAL) & (F.abs(discount) < _MOST_PERCENTAGE)
+    cents = F.round(F.when(usual, amount).cast(_TOTAL) * (F.lit(100) - F.when(usual, discount).cast(_PERCENTAGE)), 0)
+    huge = F.round(amount * ((F.lit(100.0) - discount) / F.lit(100.0)), 2)
+    return F.when(usual, cents.cast("double") / F.lit(100.0)).when(F.abs(huge) < float("inf"), huge)
 
 
 def line_total(quantity: Column | str, unit_price: Column | str) -> Column:

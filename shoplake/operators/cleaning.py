@@ -2,7 +2,8 @@
 
 Each cleaner first drops exact repeats over the raw columns, so rows that
 differ only in date text or label case both survive, then applies its key
-filter, parses dates and stamps lineage. Text values are kept exactly.
+filter, parses dates and stamps lineage. Text values are kept exactly. With
+`distinct`, the rows are known to have no repeats and are not compared again.
 """
 
 from datetime import datetime, timezone
@@ -22,9 +23,9 @@ def run_clock(now: datetime) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
-def drop_exact_duplicates(df: DataFrame, columns: list[str]) -> DataFrame:
+def drop_exact_duplicates(df: DataFrame, columns: list[str], distinct: bool = False) -> DataFrame:
     """Distinct rows over the given columns (a hash aggregate with map-side combine)."""
-    return df.select(*columns).distinct()
+    return df.select(*columns) if distinct else df.select(*columns).distinct()
 
 
 def require_keys(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -41,9 +42,9 @@ def stamp_lineage(df: DataFrame, run_id: str, now: datetime) -> DataFrame:
     return df.withColumns({"ingested_at": run_clock(now), "pipeline_run_id": F.lit(run_id)})
 
 
-def clean_orders(raw: DataFrame, run_id: str, now: datetime) -> DataFrame:
+def clean_orders(raw: DataFrame, run_id: str, now: datetime, distinct: bool = False) -> DataFrame:
     """Distinct orders with both ids, a parsed date, the negative-total flag and the net amount."""
-    distinct = drop_exact_duplicates(raw, ORDER_COLUMNS)
+    distinct = drop_exact_duplicates(raw, ORDER_COLUMNS, distinct)
     keyed = require_keys(distinct, ["order_id", "customer_id"])
     typed = keyed.select(
         "order_id",
@@ -58,9 +59,9 @@ def clean_orders(raw: DataFrame, run_id: str, now: datetime) -> DataFrame:
     return stamp_lineage(typed, run_id, now)
 
 
-def clean_customers(raw: DataFrame, run_id: str, now: datetime) -> DataFrame:
+def clean_customers(raw: DataFrame, run_id: str, now: datetime, distinct: bool = False) -> DataFrame:
     """Distinct customers with an id, a parsed signup date and a trimmed lower-case tier."""
-    distinct = drop_exact_duplicates(raw, CUSTOMER_COLUMNS)
+    distinct = drop_exact_duplicates(raw, CUSTOMER_COLUMNS, distinct)
     keyed = require_keys(distinct, ["customer_id"])
     typed = keyed.select(
         "customer_id",
@@ -73,14 +74,14 @@ def clean_customers(raw: DataFrame, run_id: str, now: datetime) -> DataFrame:
     return stamp_lineage(typed, run_id, now)
 
 
-def clean_order_items(raw: DataFrame, run_id: str, now: datetime) -> DataFrame:
+def clean_order_items(raw: DataFrame, run_id: str, now: datetime, distinct: bool = False) -> DataFrame:
     """Distinct order lines; lines with a missing or unknown order are kept for the orphan log."""
-    return stamp_lineage(drop_exact_duplicates(raw, ITEM_COLUMNS), run_id, now)
+    return stamp_lineage(drop_exact_duplicates(raw, ITEM_COLUMNS, distinct), run_id, now)
 
 
-def clean_returns(raw: DataFrame, run_id: str, now: datetime) -> DataFrame:
+def clean_returns(raw: DataFrame, run_id: str, now: datetime, distinct: bool = False) -> DataFrame:
     """Distinct returns with a parsed return date; no key filter."""
-    distinct = drop_exact_duplicates(raw, RETURN_COLUMNS)
+    distinct = drop_exact_duplicates(raw, RETURN_COLUMNS, distinct)
     typed = distinct.select(
         "return_id",
         "order_id",

@@ -36,6 +36,7 @@ CLEAN_COLUMNS = {
 }
 log = logging.getLogger("shoplake")
 
+AUDIT_COLUMNS = ["table_name", "rows_read", "rows_distinct", "rows_rejected", "rows_cleaned", "pipeline_run_id"]
 LAKE_PARTITIONS = {"orders": ["order_date"], "order_items": [], "customers": [], "returns": []}
 
 
@@ -54,35 +55,27 @@ def read_raw_layer(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
 
 
 def ingest_job(spark: SparkSession, raw: dict[str, DataFrame], lake: Lake, run_id: str, now: datetime,
-               bad_lines: dict[str, DataFrame] | None = None, jdbc: tables.Jdbc | None = None) -> DataFrame:
+               jdbc: tables.Jdbc | None = None) -> DataFrame:
     """Clean the four raw extracts and write the raw layer; return the run's audit.
 
     Cleaned orders go to Parquet partitioned by order_date, the other three
     to flat Parquet, and each replaces its raw database table (read back
-    from the lake, not recomputed). Lines that did not fit a schema
-    (`bad_lines`) go to quarantine folders, and their counts to the
-    quarantine audit (see quarantine_csv). The audit is written as a table
-    partitioned by run id and returned as read back.
+    from the lake, not recomputed). Each extract is compared for repeats once:
+    its distinct rows with their number of copies feed both cleaning and audit.
+    The audit is kept by run in the lake, and the run's rows replace table raw.ingest_audit.
     """
     tables.ensure_database(spark, "raw", lake.database("raw"))
+    counted = {}
     for table, cleaner in CLEANERS.items():
-        cleaned = cleaner(raw[table], run_id, now)
+        counted[table] = _checkpointed(quality.count_copies(raw[table], schemas.EXTRACTS[table].fieldNames()))
+        cleaned = cleaner(counted[table], run_id, now, distinct=True)
         lake_io.write_partitioned(cleaned, lake.raw(table), LAKE_PARTITIONS[table])
         written = lake_io.read_partitioned(spark, lake.raw(table), CLEAN_COLUMNS[table])
         tables.write_table(written, f"raw.{table}", lake.table("raw", table), jdbc)
-    quarantined = {}
-    for table, bad in (bad_lines or {}).items():
-        quarantined[table] = _write_counted(bad, lake.quarantine(table), f"{table}_bad_lines")
-    columns = {t: s.fieldNames() for t, s in schemas.EXTRACTS.items()}
-    audit = quality.ingest_audit({t: raw[t] for t in CLEANERS}, columns, run_id)
-    lake_io.append_run(audit, lake.audit("ingest"), run_id)
-    back = lake_io.read_runs(spark, lake.audit("ingest")).filter(F.col("pipeline_run_id") == F.lit(run_id))
-    if quarantined:
-        read = {r["table_name"]: r["rows_read"] for r in back.select("table_name", "rows_read").collect()}
-        for table, count in quarantined.items():
-            _audit_quarantine(spark, lake, table, read[table], count, run_id)
-    return back.select("table_name", "rows_read", "rows_distinct", "rows_rejected", "rows_cleaned",
-                       "pipeline_run_id")
+    lake_io.append_run(quality.ingest_audit(counted, run_id), lake.audit("ingest"), run_id)
+    audit = lake_io.read_runs(spark, lake.audit("ingest")).filter(F.col("pipeline_run_id") == F.lit(run_id)).select(*AUDIT_COLUMNS)
+    tables.write_table(audit, "raw.ingest_audit", lake.table("raw", "ingest_audit"), jdbc)
+    return audit
 
 
 ANALYTICS_OUTPUTS = [
@@ -90,16 +83,30 @@ ANALYTICS_OUTPUTS = [
     "rolling_order_counts", "category_revenue_share", "returns_enriched", "return_rate_category",
     "return_rate_tier", "top_refund_customers", "rolling_metrics", "category_daily_revenue",
 ]
+EXTRACTS = [
+    "enriched_orders", "customer_spend_ranks", "category_revenue_share", "return_rate_category", "return_rate_tier", "top_refund_customers",
+]
 # Extracts bounded by design are single files; growing ones are written in parallel parts.
 SINGLE_FILE_EXTRACTS = {"category_revenue_share", "return_rate_category", "return_rate_tier", "top_refund_customers"}
 
 
+def _published(spark: SparkSession, df: DataFrame, database: str, name: str, lake: Lake, jdbc: tables.Jdbc | None) -> DataFrame:
+    """Replace a database table with df; return its rows from the lake, never over the database connection."""
+    if jdbc is not None:
+        df = _checkpointed(df)
+        tables.write_table(df, f"{database}.{name}", jdbc=jdbc)
+        return df
+    tables.write_table(df, f"{database}.{name}", lake.table(database, name))
+    return spark.table(f"{database}.{name}")
+
+
 def analytics_job(spark: SparkSession, lake: Lake, run_id: str, now: datetime,
-                  jdbc: tables.Jdbc | None = None) -> DataFrame:
+                  jdbc: tables.Jdbc | None = None, store: serving.Store | None = None) -> DataFrame:
     """Gate the enriched rows, then write orphans, enriched orders, analytics, serving rows and extracts.
 
     The quality gate runs first and raises before anything is written. The
-    enriched table is checkpointed once and feeds every output. Returns one
+    enriched table is checkpointed once and feeds every output. Tables go to `jdbc` and serving
+    rows to `store` where given, else to the catalog and the lake. Returns one
     row per output with the rows its query gives (for the orphan log, the
     rows this run appended).
     """
@@ -119,8 +126,8 @@ def analytics_job(spark: SparkSession, lake: Lake, run_id: str, now: datetime,
         lake_io.read_runs(spark, lake.orphan_log).filter(F.col("pipeline_run_id") == F.lit(run_id)).count()
     )
 
-    tables.write_table(enriched, "staging.enriched_orders", lake.table("staging", "enriched_orders"), jdbc)
-    counts["enriched_orders"] = tables.read_table(spark, "staging.enriched_orders", jdbc).count()
+    published = {"enriched_orders": _published(spark, enriched, "staging", "enriched_orders", lake, jdbc)}
+    counts["enriched_orders"] = published["enriched_orders"].count()
     lake_io.write_monthly(enriched, lake.enriched)
     counts["enriched_orders_lake"] = spark.read.parquet(lake.enriched).count()
 
@@ -143,8 +150,8 @@ def analytics_job(spark: SparkSession, lake: Lake, run_id: str, now: datetime,
         "top_refund_customers": top,
     }
     for name, df in outputs.items():
-        tables.write_table(df, f"analytics.{name}", lake.table("analytics", name), jdbc)
-        counts[name] = tables.read_table(spark, f"analytics.{name}", jdbc).count()
+        published[name] = _published(spark, df, "analytics", name, lake, jdbc)
+        counts[name] = published[name].count()
 
     metrics = analytics.rolling_metrics(rolling, enriched, now)
     series = analytics.category_revenue_series(shares, enriched)
@@ -153,21 +160,11 @@ def analytics_job(spark: SparkSession, lake: Lake, run_id: str, now: datetime,
         ("category_daily_revenue", series, ["category", "revenue_date"]),
     ):
         staged = _checkpointed(df)
-        serving.upsert(staged, lake.serving(name), keys)
+        serving.upsert(staged, lake.serving(name), keys, store)
         counts[name] = staged.count()
 
-    bi.write_extracts(
-        {
-            "enriched_orders": tables.read_table(spark, "staging.enriched_orders", jdbc),
-            "customer_spend_ranks": tables.read_table(spark, "analytics.customer_spend_ranks", jdbc),
-            "category_revenue_share": tables.read_table(spark, "analytics.category_revenue_share", jdbc),
-            "return_rate_category": tables.read_table(spark, "analytics.return_rate_category", jdbc),
-            "return_rate_tier": tables.read_table(spark, "analytics.return_rate_tier", jdbc),
-            "top_refund_customers": top,
-        },
-        lake.exports,
-        SINGLE_FILE_EXTRACTS,
-    )
+    extracts = {name: published[name] for name in EXTRACTS if name != "top_refund_customers"}
+    bi.write_extracts({**extracts, "top_refund_customers": top}, lake.exports, SINGLE_FILE_EXTRACTS)
     return _report(spark, [(n, counts[n]) for n in ANALYTICS_OUTPUTS], "output_name string, row_count bigint")
 
 
@@ -232,12 +229,12 @@ def publish_marts(spark: SparkSession, staging: dict[str, DataFrame], lake: Lake
 def marts_job(spark: SparkSession, lake: Lake, as_of: date) -> DataFrame:
     """Build staging views and the four marts, then write the mart assertion report.
 
-    Assertion failures are reported, not raised, and never undo the marts.
+    Assertion failures are reported in table marts.mart_assertions, not raised, and never undo the marts.
     Returns publish_marts' rows.
     """
     published = publish_marts(spark, staging_frames(spark, lake, as_of), lake)
     report = quality.mart_assertions(*[spark.table(f"marts.{m}") for m in MART_TABLES])
-    report.write.mode("overwrite").parquet(lake.marts("_assertions"))
+    tables.write_table(report, "marts.mart_assertions", lake.table("marts", "mart_assertions"))
     return published
 
 
@@ -267,26 +264,45 @@ def single_run(spark: SparkSession, lake: Lake, run_id: str) -> Iterator[None]:
 
 
 def daily_batch(spark: SparkSession, raw: dict[str, DataFrame], lake: Lake, run_id: str, now: datetime,
-                as_of: date) -> DataFrame:
+                as_of: date, jdbc: tables.Jdbc | None = None, store: serving.Store | None = None) -> DataFrame:
     """Ingest, staging, analytics, marts and checks, in order; a failing stage stops the rest.
 
-    Runs while holding the lake's run marker (see single_run). Returns the
-    stacked stage reports (stage, name, row_count).
+    Runs while holding the lake's run marker (see single_run). Raw, staging and analytics tables go to `jdbc`
+    and serving rows to `store` where given. Returns the stacked stage reports (stage, name, row_count).
     """
     with single_run(spark, lake, run_id):
-        return _daily_stages(spark, raw, lake, run_id, now, as_of)
+        return _report(spark, _daily_stages(spark, raw, lake, run_id, now, as_of, jdbc, store), REPORT_SCHEMA)
+
+
+REPORT_SCHEMA = "stage string, name string, row_count bigint"
 
 
 def _daily_stages(spark: SparkSession, raw: dict[str, DataFrame], lake: Lake, run_id: str, now: datetime,
-                  as_of: date) -> DataFrame:
-    ingest = ingest_job(spark, raw, lake, run_id, now)
-    ingest_rows = [("ingest", r["table_name"], r["rows_cleaned"]) for r in ingest.collect()]
+                  as_of: date, jdbc: tables.Jdbc | None, store: serving.Store | None) -> list[tuple]:
+    ingest = ingest_job(spark, raw, lake, run_id, now, jdbc)
+    rows = [("ingest", r["table_name"], r["rows_cleaned"]) for r in ingest.collect()]
     publish_staging(staging_frames(spark, lake, as_of))
-    analytic = analytics_job(spark, lake, run_id, now)
-    analytic_rows = [("analytics", r["output_name"], r["row_count"]) for r in analytic.collect()]
+    analytic = analytics_job(spark, lake, run_id, now, jdbc, store)
+    rows += [("analytics", r["output_name"], r["row_count"]) for r in analytic.collect()]
     mart = marts_job(spark, lake, as_of)
-    mart_rows = [("marts", r["name"], r["row_count"]) for r in mart.collect()]
-    return _report(spark, ingest_rows + analytic_rows + mart_rows, "stage string, name string, row_count bigint")
+    return rows + [("marts", r["name"], r["row_count"]) for r in mart.collect()]
+
+
+def csv_daily_batch(spark: SparkSession, lines: dict[str, DataFrame], lake: Lake, run_id: str, now: datetime,
+                    as_of: date, jdbc: tables.Jdbc | None = None, store: serving.Store | None = None) -> DataFrame:
+    """The daily batch from landed CSV text: malformed lines go to quarantine, the rest through every stage.
+
+    `lines` holds the CSV text of each extract (file_name, line_no, line; see csv_text.read_csv_lines
+    for files). Fields are bound by each file's header. The report also has a row with stage
+    'quarantine' per table: its malformed lines.
+    """
+    with single_run(spark, lake, run_id):
+        quarantined = []
+        for table in CLEANERS:
+            audit = quarantine_csv(spark, lines[table], lake, table, run_id, by_header=True).first()
+            quarantined.append(("quarantine", table, audit["bad_lines"]))
+        raw = {table: spark.read.schema(schemas.EXTRACTS[table]).parquet(lake.landing(table)) for table in CLEANERS}
+        return _report(spark, quarantined + _daily_stages(spark, raw, lake, run_id, now, as_of, jdbc, store), REPORT_SCHEMA)
 
 
 def prototype_extract(spark: SparkSession, raw: dict[str, DataFrame], lake: Lake, sample_rows: int = 5) -> DataFrame:
@@ -314,9 +330,11 @@ def prototype_extract(spark: SparkSession, raw: dict[str, DataFrame], lake: Lake
 QUARANTINE_AUDIT_COLUMNS = ["table_name", "good_rows", "bad_lines", "pipeline_run_id"]
 
 
-def quarantine_csv(spark: SparkSession, lines: DataFrame, lake: Lake, table: str, run_id: str) -> DataFrame:
+def quarantine_csv(spark: SparkSession, lines: DataFrame, lake: Lake, table: str, run_id: str, by_header: bool = False) -> DataFrame:
     """Split one extract's CSV text into typed good rows and malformed lines, in separate folders.
 
+    Fields are bound by position or, with `by_header`, by the header of each file.
+
     The flagged lines are checkpointed once, so both outputs come from the
     same parse. Good rows replace `lake.landing(table)` and bad lines
     `lake.quarantine(table)`; each output's row count is observed while it
@@ -324,7 +342,7 @@ def quarantine_csv(spark: SparkSession, lines: DataFrame, lake: Lake, table: str
     good_rows, bad_lines) replaces its own run partition of the quarantine
     audit, so a rerun leaves one row. Returns the audit row as read back.
     """
-    checked = _checkpointed(csv_text.csv_quarantine(lines))
+    checked = _checkpointed(csv_text.csv_quarantine(lines, schemas.EXTRACTS[table], by_header))
     good, bad = csv_text.split_quarantine(checked)
     good_rows = _write_counted(good, lake.landing(table), f"{table}_good_rows")
     bad_count = _write_counted(bad, lake.quarantine(table), f"{table}_bad_lines")
@@ -355,16 +373,19 @@ def _audit_quarantine(spark: SparkSession, lake: Lake, table: str, good_rows: in
     return back.filter(mine).select(*QUARANTINE_AUDIT_COLUMNS)
 
 
+def read_csv_extracts(spark: SparkSession, csv_root: str) -> dict[str, DataFrame]:
+    """The lines of CSV extracts: `<csv_root>/<table>`, each a file or a folder of files with a header."""
+    return {table: csv_text.read_csv_lines(spark, f"{csv_root}/{table}", schemas.EXTRACTS[table]) for table in CLEANERS}
+
+
 def ingest_csv_job(spark: SparkSession, csv_root: str, lake: Lake, run_id: str, now: datetime,
                    jdbc: tables.Jdbc | None = None) -> DataFrame:
-    """The ingest job over CSV extracts: `<csv_root>/<table>` for orders, order_items, customers, returns.
+    """The ingest job over CSV extracts (see read_csv_extracts).
 
-    Each extract (a file or a folder of files with a header) is read with its
-    fixed schema; lines that do not fit go to quarantine and are counted in
-    the quarantine audit, the rest are cleaned as in ingest_job. Returns
-    ingest_job's audit.
+    Lines that do not fit the fixed schema go to quarantine and are counted in
+    the quarantine audit, the rest are cleaned as in ingest_job. Returns ingest_job's audit.
     """
-    good, bad = {}, {}
-    for table in CLEANERS:
-        good[table], bad[table] = csv_text.read_csv_quarantined(spark, f"{csv_root}/{table}", schemas.EXTRACTS[table])
-    return ingest_job(spark, good, lake, run_id, now, bad_lines=bad, jdbc=jdbc)
+    for table, lines in read_csv_extracts(spark, csv_root).items():
+        quarantine_csv(spark, lines, lake, table, run_id, by_header=True)
+    raw = {table: spark.read.schema(schemas.EXTRACTS[table]).parquet(lake.landing(table)) for table in CLEANERS}
+    return ingest_job(spark, raw, lake, run_id, now, jdbc)

@@ -22,8 +22,8 @@ def cdc_events(messages: DataFrame) -> DataFrame:
     junk values give UNKNOWN and 'unknown'. A single projection: no shuffle,
     no Python, the same plan for a batch or a stream.
     """
-    parsed = decode_change_value("value")
-    return messages.select(
+    parsed = F.col("_change")
+    return messages.withColumn("_change", decode_change_value("value")).select(
         topic_table("topic").alias("table_name"),
         utc_date("timestamp").alias("event_date"),
         F.col("timestamp").alias("event_ts"),

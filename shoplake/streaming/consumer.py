@@ -9,7 +9,7 @@ nothing. No watermark is needed: the stream is stateless.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoplake.sources.serving import read_serving, upsert
 from shoplake.streaming.cdc import EVENT_COLUMNS, cdc_events
@@ -17,10 +17,9 @@ from shoplake.streaming.cdc import EVENT_COLUMNS, cdc_events
 DEFAULT_TRIGGER = "30 seconds"
 
 
-def _trigger(writer, trigger: str | None):
-    if trigger is None:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=trigger)
+def start_stream(writer: DataStreamWriter, trigger: str | None) -> StreamingQuery:
+    """Start a stream with a trigger interval; None processes what is available, then stops."""
+    return (writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)).start()
 
 
 def cdc_consumer(messages: DataFrame, event_log: str, checkpoint: str,
@@ -34,7 +33,7 @@ def cdc_consumer(messages: DataFrame, event_log: str, checkpoint: str,
         .option("checkpointLocation", checkpoint)
         .partitionBy("event_date")
     )
-    return _trigger(writer, trigger).start()
+    return start_stream(writer, trigger)
 
 
 def read_event_log(spark: SparkSession, event_log: str) -> DataFrame:
@@ -65,16 +64,17 @@ def run_daily_event_counts(messages: DataFrame, serving_root: str, checkpoint: s
     counts = daily_event_counts(messages)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        upsert(batch, serving_root, COUNT_KEYS)
+        counted = batch.persist()  # read twice: to see whether there is anything, then to write it
+        if not counted.isEmpty():
+            upsert(counted, serving_root, COUNT_KEYS)
+        counted.unpersist()
 
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write_batch)
     )
-    return _trigger(writer, trigger).start()
+    return start_stream(writer, trigger)
 
 
 def read_daily_event_counts(spark: SparkSession, serving_root: str) -> DataFrame:
