@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplake.functions import as_money, epoch_day, money_double, month_date, percent, refund_exceeds
+from shoplake.functions import as_money, epoch_day, money_double, month_date, normalise_label, percent, refund_exceeds
+from shoplake.functions.money import MONEY
 from shoplake.operators.cleaning import run_clock
 from shoplake.operators.joins import null_safe_join
 from shoplake.operators.ranking import rank_desc_within
@@ -216,7 +217,7 @@ def rolling_7d_spend(enriched: DataFrame, days: DataFrame) -> DataFrame:
         )).alias("_c"),
     ).select("customer_id", "_c._day", "_c._delta").filter(F.col("_delta").isNotNull())
     metric_days = days.filter(F.col("order_date").isNotNull()).select(
-        "customer_id", epoch_day("order_date").alias("_day"), F.lit(None).cast(T.DecimalType(20, 4)).alias("_delta")
+        "customer_id", epoch_day("order_date").alias("_day"), F.lit(None).cast(MONEY).alias("_delta")
     )
     per_day = changes.unionByName(metric_days).groupBy("customer_id", "_day").agg(
         F.sum("_delta").alias("_delta")
@@ -225,15 +226,15 @@ def rolling_7d_spend(enriched: DataFrame, days: DataFrame) -> DataFrame:
     return per_day.select(
         "customer_id",
         F.date_from_unix_date(F.col("_day").cast("int")).alias("order_date"),
-        F.coalesce(F.sum("_delta").over(running), F.lit(0).cast(T.DecimalType(20, 4))).alias("_spend"),
+        F.coalesce(F.sum("_delta").over(running), F.lit(0).cast(MONEY)).alias("_spend"),
     )
 
 
 def rolling_metrics(days_counted: DataFrame, enriched: DataFrame, now: datetime) -> DataFrame:
     """Serving rows per customer and order day: 7-day order-day count and 7-day net spend.
 
-    rolling_7d_spend counts each distinct (order_id, net_amount) once and is 0
-    when there is none; last_updated is the run's clock. `enriched` may be the
+    rolling_7d_spend counts each distinct (order_id, net_amount) once, is 0
+    when there is none and NULL when its ten integer digits can't hold it; last_updated is the run's clock. `enriched` may be the
     enriched rows or, for the same result at less cost, the orders joined to
     customers: only distinct order-level values are used.
     """
@@ -244,7 +245,7 @@ def rolling_metrics(days_counted: DataFrame, enriched: DataFrame, now: datetime)
         "customer_id",
         F.col("order_date").alias("metric_date"),
         F.col("rolling_7d_order_count").alias("rolling_7d_orders"),
-        F.round(F.coalesce(F.col("_spend"), F.lit(0)), 2).cast(T.DecimalType(12, 2)).alias("rolling_7d_spend"),
+        F.round(F.coalesce(F.col("_spend"), F.lit(0)), 2).try_cast(T.DecimalType(12, 2)).alias("rolling_7d_spend"),
         run_clock(now).alias("last_updated"),
     )
 
@@ -270,3 +271,30 @@ def category_revenue_series(shares: DataFrame, enriched: DataFrame) -> DataFrame
         F.col("category_monthly_revenue").alias("total_revenue"),
         F.coalesce(F.col("order_count"), F.lit(0).cast("long")).alias("order_count"),
     )
+
+
+def return_reasons(enriched_returns: DataFrame, dates: DataFrame) -> DataFrame:
+    """Returns, refunds and the median days from order to return, by category and stated reason.
+
+    `dates` has one order_date per order_id. Reasons are compared without letter case and outer
+    spaces; a NULL category or reason is a group of its own. median_days is exact: the middle
+    value or the mean of the two middle ones, over returns with both dates; NULL without any.
+
+    Returns are counted per group and number of days first. The median then follows from
+    running counts over those few values, so no group is gathered row by row.
+    """
+    days = F.datediff("return_date", "order_date")
+    dated = enriched_returns.join(dates, "order_id", "left")
+    per_day = dated.groupBy("category", normalise_label("reason").alias("reason"), days.alias("days")).agg(
+        F.count(F.lit(1)).alias("returns"), F.sum(as_money("refund_amount")).alias("refunded")
+    )
+    group = Window.partitionBy("category", "reason")
+    known = F.when(F.col("days").isNotNull(), F.col("returns")).otherwise(F.lit(0))
+    counted = per_day.withColumns({"upto": F.sum(known).over(group.orderBy(F.col("days").asc_nulls_first())), "all": F.sum(known).over(group)})
+    # Of n values in order, the middle ones are numbers (n + 1) div 2 and n div 2 + 1. The first day that reaches a number holds it.
+    middle = [F.min(F.when(F.col("days").isNotNull() & (F.col("upto") >= number), F.col("days"))) for number in (F.floor((F.col("all") + 1) / 2), F.floor(F.col("all") / 2) + 1)]
+    return counted.groupBy("category", "reason").agg(
+        F.sum("returns").alias("returns"),
+        F.coalesce(money_double(F.sum("refunded")), F.lit(0.0)).alias("total_refunded"),
+        ((middle[0] + middle[1]) / F.lit(2.0)).alias("median_days"),
+    )

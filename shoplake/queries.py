@@ -2,7 +2,7 @@
 
 `folder` holds the raw extracts as Parquet (shop_orders, shop_order_items,
 shop_customers, shop_returns, shop_customers_prior, cdc_messages,
-orders_csv_lines). Every query runs with the same fixed run parameters, so
+orders_csv_lines, shop_csv_lines, customer_changes). Every query runs with the same fixed run parameters, so
 its result is reproducible: run id `run_test`, clock 2025-01-01 00:00:00 UTC,
 and as-of date 2025-01-01. Queries that write (lake, tables, serving, logs,
 extracts) write to a fresh folder under the session's shared checkpoint
@@ -13,7 +13,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.operators import analytics, approx, cleaning, enrichment, marts, quality
+from shoplake.operators import accounting, analytics, approx, baskets, cleaning, customers, enrichment, marts, quality
 from shoplake.sources import csv_text, extracts, lake as lake_io
 
 RUN_ID = "run_test"
@@ -311,23 +311,21 @@ def dq_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows read, distinct, rejected and kept per raw extract."""
+    """Rows read, distinct, rejected and kept per raw extract, written as table raw.ingest_audit and read back."""
     from shoplake import schemas
+    from shoplake.sources import tables
+    lake = _lake(spark, "ingest_audit")
     raw = extracts.read_extracts(spark, folder)
-    columns = {t: s.fieldNames() for t, s in schemas.EXTRACTS.items()}
-    return quality.ingest_audit(raw, columns, RUN_ID)
+    counted = {table: quality.count_copies(rows, schemas.EXTRACTS[table].fieldNames()) for table, rows in raw.items()}
+    tables.ensure_database(spark, "raw", lake.database("raw"))
+    tables.write_table(quality.ingest_audit(counted, RUN_ID), "raw.ingest_audit", lake.table("raw", "ingest_audit"))
+    return spark.table("raw.ingest_audit")
 
 
 def mart_assertions(spark: SparkSession, folder: str) -> DataFrame:
-    """Checks of the four marts: NULL keys, repeated keys, facts without a customer."""
-    ie = int_enriched_orders(spark, folder)
-    sr = stg_returns(spark, folder)
-    return quality.mart_assertions(
-        marts.fct_orders(ie, sr),
-        marts.dim_customers(stg_customers(spark, folder), ie, stg_orders(spark, folder), sr),
-        marts.agg_revenue_by_category_month(marts.monthly_category_metrics(ie)),
-        marts.agg_return_analysis(sr, ie),
-    )
+    """Checks of the four marts as the marts job built them: NULL keys, repeated keys, facts without a customer."""
+    marts_job(spark, folder)
+    return spark.table("marts.mart_assertions")
 
 
 # CSV text --------------------------------------------------------------------------------------
@@ -516,8 +514,85 @@ def daily_batch(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.daily_batch(spark, extracts.read_extracts(spark, folder), lake, RUN_ID, NOW, AS_OF)
 
 
+def csv_daily_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole daily batch from landed CSV text of the four extracts; the stacked stage report with quarantined lines."""
+    from shoplake.plans import jobs
+    landed = extracts.read_table(spark, folder, "shop_csv_lines")
+    lines = {table: landed.where(landed["table_name"] == table).drop("table_name") for table in jobs.CLEANERS}
+    return jobs.csv_daily_batch(spark, lines, _lake(spark, "csv_daily_batch"), RUN_ID, NOW, AS_OF)
+
+
+# Customers, products and money -----------------------------------------------------------------
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """For every product, the five products most often bought in the same order."""
+    return baskets.products_bought_together(valid_items(spark, folder))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """By month of first order, the share of customers that order again in each later month."""
+    return customers.customer_cohort_retention(orders_with_customers(spark, folder))
+
+
+def return_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Returns, refunds and median days to return by product category and stated reason."""
+    return analytics.return_reasons(returns_enriched(spark, folder), accounting.order_dates(clean_orders(spark, folder)))
+
+
+def order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """How many raw order rows, and how much money, reach the enriched table or are dropped on the way."""
+    raw = extracts.read_extracts(spark, folder)
+    return accounting.order_reconciliation(raw["orders"], raw["customers"])
+
+
+def product_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """What each product earns per month, every order's net amount split over its lines."""
+    return accounting.product_revenue(order_snapshot(spark, folder), clean_orders(spark, folder), clean_order_items(spark, folder))
+
+
+def _profiles(raw: DataFrame) -> DataFrame:
+    return cleaning.clean_customers(raw, RUN_ID, NOW).drop("ingested_at", "pipeline_run_id")
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of the customer profiles in yesterday's and today's extract, with the days it was valid."""
+    from shoplake.sources import history
+    root = _lake(spark, "customer_history").serving("customer_history")
+    history.load_extract(_profiles(extracts.read_prior_customers(spark, folder)), root, date(2024, 12, 31))
+    history.load_extract(_profiles(extracts.read_extract(spark, folder, "customers")), root, date(2025, 1, 1))
+    return history.read_history(spark, root)
+
+
 # Change capture --------------------------------------------------------------------------------
 
+def cdc_event_log_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest event of every changed record, deleted ones included."""
+    from shoplake.streaming.compaction import compact_events, record_events
+    return compact_events(record_events(extracts.read_change_messages(spark, folder)))
+
+
+def _replica(spark: SparkSession, folder: str) -> str:
+    """The root of a customer copy that starts from yesterday's extract and has taken in all changes."""
+    from shoplake.streaming import replica
+    from shoplake.streaming.cdc import file_source
+    root = _lake(spark, "customer_replica").serving("customers")
+    replica.start_replica(_profiles(extracts.read_prior_customers(spark, folder)), root)
+    replica.apply_changes(file_source(spark, f"{folder}/customer_changes*.parquet"), root, trigger=None).awaitTermination()
+    return root
+
+
+def customer_replica(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer table after a day's stream of changes to yesterday's extract."""
+    from shoplake.streaming.replica import read_replica
+    return read_replica(spark, _replica(spark, folder))
+
+
+def customer_replica_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose rows in the table derived from changes differ from today's extract."""
+    from shoplake.streaming.replica import check_replica
+    return check_replica(spark, _replica(spark, folder), _profiles(extracts.read_extract(spark, folder, "customers")))
+
+
 def cdc_events(spark: SparkSession, folder: str) -> DataFrame:
     """Change messages decoded into event-log rows."""
     from shoplake.streaming.cdc import cdc_events as decode
