@@ -1,5 +1,8 @@
 """Orders CSV text: typed reads by position, quarantine of malformed lines, inferred types."""
 
+import pytest
+
+from shoplake import schemas
 from shoplake.sources import csv_text
 
 HEADER = "order_id,customer_id,order_date,status,total_amount,discount_pct"
@@ -106,3 +109,29 @@ def test_csv_ingest_quarantines_lines_that_do_not_fit(spark, tmp_path):
         "I2,o1,Kite,Toys,two,60.0"]
     counts = {r.table_name: (r.good_rows, r.bad_lines) for r in spark.read.parquet(lake.audit("quarantine")).collect()}
     assert counts == {"orders": (1, 2), "order_items": (1, 1), "customers": (2, 0), "returns": (1, 0)}
+
+
+@pytest.mark.parametrize("text, number", [
+    ("10", 10.0), (" 10.5 ", 10.5), ("-.5", -0.5), ("1e3", 1000.0), ("10d", None), ("10f", None), ("NaN", None), ("Infinity", None), ("1e999", None), ("0x1p3", None), ("1,5", None),
+])
+def test_only_numbers_read_as_numbers(spark, text, number):
+    lines = spark.createDataFrame([("f", 2, f'o1,C1,2024-01-01,new,"{text}",')], "file_name string, line_no int, line string")
+    assert csv_text.csv_scan_typed(lines).first().total_amount == number
+    checked = csv_text.csv_quarantine(lines).first()
+    assert (checked.total_amount, checked.is_bad) == (number, number is None)
+
+
+def test_fields_are_bound_by_the_header_of_their_file(spark):
+    lines = [
+        ("a", 1, "return_id,order_id,return_date,reason,refund_amount"), ("a", 2, "R1,o1,2024-01-05,late,9.5"),
+        ("b", 1, 'refund_amount,"reason",return_date,order_id,return_id'), ("b", 2, "7,torn,,o2,R2"), ("b", 3, "x,torn,,o2,R3"), ("b", 4, "7,torn,o2,R4"),
+    ]
+    frame = spark.createDataFrame(lines, "file_name string, line_no int, line string")
+    good, bad = csv_text.split_quarantine(csv_text.csv_quarantine(frame, schemas.RETURNS, by_header=True))
+    assert sorted(map(tuple, good.collect())) == [("R1", "o1", "2024-01-05", "late", 9.5), ("R2", "o2", None, "torn", 7.0)]
+    assert sorted(r.bad_line for r in bad.collect()) == ["7,torn,o2,R4", "x,torn,,o2,R3"]
+    assert {r.return_id: r.reason for r in csv_text.csv_scan_inferred(frame).collect()}["R2"] == "torn"
+    other = frame.unionByName(spark.createDataFrame([("c", 1, "return_id,note")], frame.schema))
+    for read in (lambda: csv_text.csv_quarantine(other, schemas.RETURNS, by_header=True), lambda: csv_text.csv_scan_inferred(other)):
+        with pytest.raises(ValueError, match="header"):
+            read()

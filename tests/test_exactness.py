@@ -47,6 +47,7 @@ def test_net_amount_is_rounded_once(spark):
 
 @pytest.mark.parametrize("value, op", [
     ('{"__op":"c"}', "c"), (' {"__op":"c"} ', "c"), ('{"__op":"c"} junk', None), ("{'__op':'c'}", None), ('{"__op":"c"},{"__op":"c"}', None),
+    ('{"__op":"c"}]junk', None), ('{"__op":"c"}}junk', None), ('{"__op":"c","x":NaN}', None), ('{"__op":"c"},', None), ("5", None), ('"c"', None),
     ('[{"__op":"c"}]', None), ("", None), (None, None), ("{}", None), ('{"__op":"c"', None),
 ])
 def test_only_one_json_object_is_a_change(spark, value, op):

@@ -1,13 +1,13 @@
 """Column expressions: date parsing, exact money, labels and change-message decoding."""
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from shoplake.functions import (
-    cdc_event_type, cdc_record_id, decode_change_value, line_total, net_amount, normalise_label, parse_date,
-    topic_table,
+    as_money, cdc_event_type, cdc_record_id, decode_change_value, line_total, month_date, net_amount, normalise_label, parse_date,
+    topic_table, utc_date,
 )
 
 
@@ -76,3 +76,20 @@ def test_decoding_takes_bytes(spark):
     parsed = decode_change_value(F.col("v"))
     assert tuple(df.select(cdc_event_type(parsed.getField("__op")), cdc_record_id(parsed)).first()) == (
         "DELETE", "o9")
+
+
+def test_month_start_and_utc_date(spark):
+    row = spark.createDataFrame([(2024, 2, datetime(2024, 2, 29, 23, 59, 59, tzinfo=timezone.utc))], "y int, m int, t timestamp")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert tuple(row.select(month_date("y", "m"), utc_date("t")).first()) == (date(2024, 2, 1), date(2024, 2, 29))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_extreme_amounts_and_discounts_stop_nothing(spark):
+    nan, inf = float("nan"), float("inf")
+    values = [(100.0, 1e6), (100.0, -250_000.5), (1e17, 10.0), (1e300, 0.0), (1e300, -1e300), (nan, 0.0), (1.0, inf), (1.0, 1.0)]
+    df = spark.createDataFrame(values, "t double, d double")
+    assert [r[0] for r in df.select(net_amount("t", "d")).collect()] == [-999_900.0, 250_100.5, 9e16, 1e300, None, None, None, 0.99]
+    assert float(df.select(F.sum(as_money("t"))).first()[0]) == 1e17 + 202

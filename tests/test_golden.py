@@ -1,10 +1,12 @@
 """The hand-worked golden shop: every analytic and mart on a few rows whose answers are known."""
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
 from shoplake.operators import analytics, enrichment, marts, quality
+from tests_support import NOW, RUN_ID
 
 AS_OF = date(2024, 2, 15)
 
@@ -162,3 +164,47 @@ def test_gate_fails_on_an_unflagged_negative_net(spark, golden_raw, golden):
 def test_snapshot_from_parts_on_the_golden_shop(golden):
     parts = enrichment.order_snapshot_from_parts(golden["orders"], golden["customers"], golden["items"])
     assert rows(parts, *parts.columns) == rows(enrichment.order_snapshot(golden["enriched"]), *parts.columns)
+
+
+def test_lineage_and_account_age(golden, staged):
+    for table in ("orders", "customers", "items", "returns"):
+        assert {(r.ingested_at.replace(tzinfo=NOW.tzinfo), r.pipeline_run_id) for r in golden[table].collect()} == {(NOW, RUN_ID)}
+    ages = dict(rows(staged["customers"], "customer_id", "days_since_signup"))
+    assert ages == {c: (AS_OF - day).days for c, day in (("C1", date(2023, 1, 10)), ("C2", date(2023, 2, 15)), ("C3", date(2023, 3, 1)))}
+
+
+def test_rolling_metrics_rows(golden):
+    enriched = golden["enriched"]
+    counted = analytics.rolling_7d_order_counts(analytics.customer_order_days(enriched))
+    got = rows(analytics.rolling_metrics(counted, enriched, NOW), "customer_id", "metric_date", "rolling_7d_orders", "rolling_7d_spend")
+    assert got == sorted([
+        ("C1", date(2024, 1, 1), 1, Decimal("90.00")), ("C1", date(2024, 1, 7), 2, Decimal("140.00")), ("C1", date(2024, 1, 8), 2, Decimal("50.00")),
+        ("C2", date(2024, 1, 15), 1, Decimal("240.00")), ("C2", date(2024, 2, 1), 1, Decimal("-10.00")),
+    ], key=repr)
+
+
+def test_category_revenue_series_rows(golden):
+    shares = analytics.category_revenue_share(analytics.category_monthly_revenue(golden["enriched"]))
+    got = rows(analytics.category_revenue_series(shares, golden["enriched"]), "category", "revenue_date", "total_revenue", "order_count")
+    assert got == [("Books", date(2024, 1, 1), 140.0, 2), ("Toys", date(2024, 1, 1), 330.0, 2)]
+
+
+def test_returns_repeat_on_every_line_of_their_order(staged):
+    got = rows(marts.returns_by_item(staged["returns"], staged["int_enriched"]), "return_id", "order_id", "category")
+    assert got == sorted([
+        ("R1", "ord1", "Books"), ("R1", "ord1", "Toys"), ("R2", "ord2", "Books"), ("R3", "ord3", None), ("R4", None, None),
+    ], key=repr)
+
+
+def test_mart_assertions_count_each_kind_of_fault(spark):
+    lines = [("o1", "c1", "i1"), ("o1", "c1", "i1"), ("o1", "c1", None), ("o1", "c1", None), (None, None, "i2"), ("o3", "c9", "i3")]
+    report = quality.mart_assertions(
+        spark.createDataFrame(lines, "order_id string, customer_id string, item_id string"),
+        spark.createDataFrame([("c1",), ("c1",), ("c1",), (None,)], "customer_id string"),
+        spark.createDataFrame([(None, "a"), (None, "a"), (None, "b")], "order_month date, category string"),
+        spark.createDataFrame([("category", None), ("category", None), ("tier", None)], "dimension_type string, dimension_value string"),
+    )
+    assert {r.check_name: r.violations for r in report.collect()} == {
+        "order_id_not_null": 1, "customer_id_not_null": 1, "unique_order_item": 2, "customer_in_dim": 2, "unique_customer_id": 2,
+        "unique_month_category": 1, "unique_dimension": 1,
+    }
