@@ -19,7 +19,7 @@ from shoplake import schemas
 from shoplake.operators import analytics, cleaning, enrichment, marts, quality
 from shoplake.plans.layout import Lake
 from shoplake.sources import bi, csv_text, lake as lake_io, serving, tables
-from shoplake.sources.storage import shared_root
+from shoplake.sources.storage import checkpointed
 
 CLEANERS = {
     "orders": cleaning.clean_orders,
@@ -40,11 +40,6 @@ AUDIT_COLUMNS = ["table_name", "rows_read", "rows_distinct", "rows_rejected", "r
 LAKE_PARTITIONS = {"orders": ["order_date"], "order_items": [], "customers": [], "returns": []}
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
@@ -67,7 +62,7 @@ def ingest_job(spark: SparkSession, raw: dict[str, DataFrame], lake: Lake, run_i
     tables.ensure_database(spark, "raw", lake.database("raw"))
     counted = {}
     for table, cleaner in CLEANERS.items():
-        counted[table] = _checkpointed(quality.count_copies(raw[table], schemas.EXTRACTS[table].fieldNames()))
+        counted[table] = checkpointed(quality.count_copies(raw[table], schemas.EXTRACTS[table].fieldNames()))
         cleaned = cleaner(counted[table], run_id, now, distinct=True)
         lake_io.write_partitioned(cleaned, lake.raw(table), LAKE_PARTITIONS[table])
         written = lake_io.read_partitioned(spark, lake.raw(table), CLEAN_COLUMNS[table])
@@ -93,7 +88,7 @@ SINGLE_FILE_EXTRACTS = {"category_revenue_share", "return_rate_category", "retur
 def _published(spark: SparkSession, df: DataFrame, database: str, name: str, lake: Lake, jdbc: tables.Jdbc | None) -> DataFrame:
     """Replace a database table with df; return its rows from the lake, never over the database connection."""
     if jdbc is not None:
-        df = _checkpointed(df)
+        df = checkpointed(df)
         tables.write_table(df, f"{database}.{name}", jdbc=jdbc)
         return df
     tables.write_table(df, f"{database}.{name}", lake.table(database, name))
@@ -111,7 +106,7 @@ def analytics_job(spark: SparkSession, lake: Lake, run_id: str, now: datetime,
     rows this run appended).
     """
     raw = read_raw_layer(spark, lake)
-    enriched = _checkpointed(enrichment.enriched_orders(raw["orders"], raw["customers"], raw["order_items"]))
+    enriched = checkpointed(enrichment.enriched_orders(raw["orders"], raw["customers"], raw["order_items"]))
     quality.enforce_gate(quality.dq_gate(enriched))
 
     tables.ensure_database(spark, "staging", lake.database("staging"))
@@ -159,7 +154,7 @@ def analytics_job(spark: SparkSession, lake: Lake, run_id: str, now: datetime,
         ("rolling_metrics", metrics, ["customer_id", "metric_date"]),
         ("category_daily_revenue", series, ["category", "revenue_date"]),
     ):
-        staged = _checkpointed(df)
+        staged = checkpointed(df)
         serving.upsert(staged, lake.serving(name), keys, store)
         counts[name] = staged.count()
 
@@ -198,7 +193,7 @@ def publish_marts(spark: SparkSession, staging: dict[str, DataFrame], lake: Lake
     is checkpointed once and feeds all marts.
     """
     publish_staging(staging)
-    base = _checkpointed(marts.int_enriched_orders(
+    base = checkpointed(marts.int_enriched_orders(
         staging["stg_orders"], staging["stg_customers"], staging["stg_order_items"]
     ))
     returns = staging["stg_returns"]
@@ -342,7 +337,7 @@ def quarantine_csv(spark: SparkSession, lines: DataFrame, lake: Lake, table: str
     good_rows, bad_lines) replaces its own run partition of the quarantine
     audit, so a rerun leaves one row. Returns the audit row as read back.
     """
-    checked = _checkpointed(csv_text.csv_quarantine(lines, schemas.EXTRACTS[table], by_header))
+    checked = checkpointed(csv_text.csv_quarantine(lines, schemas.EXTRACTS[table], by_header))
     good, bad = csv_text.split_quarantine(checked)
     good_rows = _write_counted(good, lake.landing(table), f"{table}_good_rows")
     bad_count = _write_counted(bad, lake.quarantine(table), f"{table}_bad_lines")

@@ -13,8 +13,9 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.operators import accounting, analytics, approx, baskets, cleaning, customers, enrichment, marts, quality
+from shoplake.operators import accounting, analytics, approx, baskets, cleaning, customers, enrichment, forecasts, marts, quality
 from shoplake.sources import csv_text, extracts, lake as lake_io
+from shoplake.streaming.cdc import cdc_events as decode_events
 
 RUN_ID = "run_test"
 NOW = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -563,6 +564,43 @@ def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.read_history(spark, root)
 
 
+def customer_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Names and emails of deleted customers erased from the stored history and change log; what was erased of each."""
+    from shoplake.plans import erasure
+    from shoplake.sources import history
+    lake = _lake(spark, "customer_erasure")
+    today = _profiles(extracts.read_extract(spark, folder, "customers"))
+    changes = extracts.read_table(spark, folder, "customer_changes")
+    root, log = lake.serving("customer_history"), lake.serving("events")
+    history.load_extract(_profiles(extracts.read_prior_customers(spark, folder)), root, date(2024, 12, 31))
+    history.load_extract(today, root, date(2025, 1, 1))
+    lake_io.write_partitioned(decode_events(changes), log, ["event_date"])
+    return erasure.erase_customers(spark, erasure.deleted_customers(changes, today), root, log)
+
+
+def orders_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """A late CSV export of orders added to the enriched lake; every month's rows before and after."""
+    from shoplake.plans import backfill, jobs
+    from shoplake.schemas import ORDERS
+    lake = _lake(spark, "orders_backfill")
+    people, lines = clean_customers(spark, folder), clean_order_items(spark, folder)
+    backfill.start_lake(extracts.read_extract(spark, folder, "orders"), people, lines, lake, RUN_ID, NOW)
+    jobs.quarantine_csv(spark, extracts.read_table(spark, folder, "orders_csv_lines"), lake, "orders", RUN_ID)
+    late = spark.read.schema(ORDERS).parquet(lake.landing("orders"))
+    return backfill.backfill_orders(spark, late, people, lines, lake, RUN_ID, NOW)
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Units of every product expected in November 2024, beside those sold."""
+    orders = clean_orders(spark, folder)
+    return forecasts.demand_forecast(valid_items(spark, folder), accounting.order_dates(orders), date(2024, 11, 1))
+
+
+def reorder_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer's chance of ordering again within 90 days from 1 October 2024, and whether it did."""
+    return forecasts.reorder_score(orders_with_customers(spark, folder), clean_customers(spark, folder), date(2024, 10, 1))
+
+
 # Change capture --------------------------------------------------------------------------------
 
 def cdc_event_log_compaction(spark: SparkSession, folder: str) -> DataFrame:
@@ -595,8 +633,7 @@ def customer_replica_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def cdc_events(spark: SparkSession, folder: str) -> DataFrame:
     """Change messages decoded into event-log rows."""
-    from shoplake.streaming.cdc import cdc_events as decode
-    return decode(extracts.read_change_messages(spark, folder))
+    return decode_events(extracts.read_change_messages(spark, folder))
 
 
 def cdc_retention(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """The history of customer profiles, kept between daily extracts.
 
 A version is a distinct cleaned row with the dates between which the extracts held it.
-The stored history is a table that takes turns between two folders; the number of its newest copy is the date of the last
-extract loaded. So an extract that was loaded before, or is older than the last one, changes nothing.
+The stored history is a table that takes turns between two folders. The number of its newest copy
+tells the day of the last extract loaded, so an extract that was loaded before, or is
+older than the last one, changes nothing.
 """
 
 from datetime import date
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from shoplake.schemas import CUSTOMER_COLUMNS
 from shoplake.sources.serving import newest_copy, write_copy
 
+# A copy's number is the day's ordinal times this, plus the times that the day's history was replaced.
+_PER_DAY = 1000
 VERSION_COLUMNS = [*CUSTOMER_COLUMNS, "valid_from", "valid_to"]
 
 
@@ -34,13 +37,19 @@ def next_history(history: DataFrame | None, customers: DataFrame, day: date) ->
 def load_extract(customers: DataFrame, root: str, day: date) -> bool:
     """Take the cleaned customer extract of `day` into the history stored under `root`; false if that day was loaded."""
     newest = newest_copy(customers.sparkSession, root)
-    if newest is not None and day.toordinal() <= newest.number:
+    if newest is not None and day.toordinal() <= newest.number // _PER_DAY:
         return False
     history = None if newest is None else customers.sparkSession.read.parquet(newest.path)
-    write_copy(next_history(history, customers, day), root, day.toordinal())
+    write_copy(next_history(history, customers, day), root, day.toordinal() * _PER_DAY)
     return True
 
 
+def replace_history(versions: DataFrame, root: str) -> None:
+    """Replace both stored copies of the history by `versions`, which must not read from them."""
+    for _ in range(2):
+        write_copy(versions.select(*VERSION_COLUMNS), root, newest_copy(versions.sparkSession, root).number + 1)
+
+
 def read_history(spark: SparkSession, root: str) -> DataFrame:
     """All stored versions, with is_current for those that the last extract held."""
     newest = newest_copy(spark, root)

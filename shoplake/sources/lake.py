@@ -25,6 +25,12 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None
     w.parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace the partitions of `path` that df has rows of; others stay untouched. df must not read from `path`'s files."""
+    laid_out = df.repartitionByRange(*partition_by, F.xxhash64(*df.columns)).sortWithinPartitions(*partition_by)
+    laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+
+
 def read_partitioned(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read a partitioned Parquet folder back with the given column order."""
     return spark.read.parquet(path).select(*columns)

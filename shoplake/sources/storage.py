@@ -8,7 +8,7 @@ local session with no such setting gets a fresh folder of its own.
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -25,6 +25,12 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """df written to the shared checkpoint folder: later reads, and lost executors, don't compute it again."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared root for one run of `name`."""
     return f"{shared_root(spark)}/shoplake/{name}-{uuid.uuid4().hex}"
