@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplake.sources.storage import shared_root
 
@@ -21,6 +22,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def fields_after(field: T.StructField, ddl: str) -> T.StructType:
+    """The type of rows with a column of a given table first, whatever its name and type, then those of `ddl`."""
+    return T.StructType([T.StructField(field.name, field.dataType), *T.DataType.fromDDL(ddl)])
+
+
+def quoted(name: str) -> str:
+    """A column's name as part of an expression, whatever characters it has."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def id_bucket(column: str, modulus: int) -> "F.Column":
     """crc32 of the id's text modulo `modulus`: the same fold for an id in every run."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % modulus

@@ -10,18 +10,21 @@ import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.llm.common import cut_lineage, fields_after, quoted
+
 #: Lower-cases ASCII letters, keeps digits and all bytes of other letters, and makes the rest a space.
 _WORD_BYTES = bytes(
     b + 32 if 0x41 <= b <= 0x5A else b if b >= 0x80 or 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A else 0x20 for b in range(256)
 )
-#: Words of test items in one automaton; a larger benchmark is searched in several blocks.
-BLOCK_WORDS = 2_000_000
+#: Words of test items in one automaton, which takes about 600 bytes a word; a larger benchmark is searched in several blocks.
+BLOCK_WORDS = 500_000
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -139,6 +142,8 @@ def build(items: list[tuple[object, list[bytes]]], window: int) -> Automaton:
 
 
 _built: dict[str, Automaton] = {}
+_FOUND = "n_words long, n_hit long, spans array<struct<first: long, end: long>>, items array<string>"
+_SPANS = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
 
 
 def _blocks(items: Iterator[tuple], most_words: int) -> Iterator[list[tuple]]:
@@ -153,49 +158,64 @@ def _blocks(items: Iterator[tuple], most_words: int) -> Iterator[list[tuple]]:
     yield held
 
 
+def _told(spans: list[list[tuple[int, int]]], items: list[list[str]]) -> list[pa.Array]:
+    return [
+        pa.array([sum(b - a for a, b in s) for s in spans], pa.int64()),
+        pa.array([[{"first": a, "end": b} for a, b in s] for s in spans], _SPANS), pa.array(items, pa.list_(pa.string())),
+    ]
+
+
+def _search_block(docs: DataFrame, block: list[tuple], window: int) -> DataFrame:
+    """`docs` (one column, then text) with what one block's automaton finds; each Python worker builds it once."""
+    held, key, first = docs.sparkSession.sparkContext.broadcast(block), uuid.uuid4().hex, docs.columns[0]
+
+    def told(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if key not in _built:
+            _built.clear()  # one block's automaton at a time
+            _built[key] = build(held.value, window)
+        for batch in batches:
+            words = [words_of(text.as_py()) for text in batch.column(1)]
+            found = [_built[key].search(w) for w in words]
+            lengths = pa.array([len(w) for w in words], pa.int64())
+            yield pa.record_batch([batch.column(0), lengths, *_told([s for s, _ in found], [sorted(i) for _, i in found])], names=[first, "n_words", "n_hit", "spans", "items"])
+
+    return docs.mapInArrow(told, fields_after(docs.schema[0], _FOUND))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text", block_words: int = BLOCK_WORDS) -> DataFrame:
     """Per row of `docs`: its id, n_words, n_hit, `spans` (first word and end of every hit run) and the `items` found.
 
-    Items are named by their ids as text, in code point order. Null texts have no words, and
-    an item without words is never found. Repeated rows of `docs` stay repeated; repeated
+    Items are named by their ids as text, in code point order; a null id is the empty string. Null texts have no
+    words, and an item without words is never found. Repeated rows of `docs` stay repeated; repeated
     items count as one. An empty benchmark hits nothing. The benchmark is read in blocks of
-    about `block_words` words, and every block is sent to the executors by itself and
-    searched for in all documents.
+    about `block_words` words. All documents are searched for one block after the other, so
+    an executor holds one block's automaton. What later blocks find is joined by the text's hash.
     """
     if window < 1:
         raise ValueError("a window has one word at least")
-    spark = docs.sparkSession
-    rows = benchmark.select(F.col(item_col).cast("string"), item_text_col).toLocalIterator()
-    shared = [(uuid.uuid4().hex, spark.sparkContext.broadcast(block)) for block in _blocks(rows, block_words)]
-
-    def told(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    named = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")), item_text_col)
+    blocks = _blocks(named.toLocalIterator(), block_words)
+    first = next(blocks)
+    digest = F.sha2(F.coalesce(text_col, F.lit("")), 256)
+    later = [
+        cut_lineage(_search_block(docs.select(digest.alias("digest"), text_col), block, window).where("n_hit > 0").dropDuplicates(["digest"])) for block in blocks
+    ]
+    if not later:
+        return _search_block(docs.select(id_col, text_col), first, window)
+    row = F.struct(F.col(id_col).alias("id"), digest.alias("digest")).alias("row")
+    found = _search_block(docs.select(row, text_col), first, window)
+    more = reduce(DataFrame.unionByName, later).groupBy("digest").agg(F.flatten(F.collect_list("spans")).alias("more_spans"), F.flatten(F.collect_list("items")).alias("more_items"))
+    both = found.join(more, F.col("row.digest") == F.col("digest"), "left").select(
+        F.col("row.id").alias(id_col), "n_words", F.concat("spans", F.coalesce("more_spans", F.array())).alias("spans"), F.array_sort(F.array_union("items", F.coalesce("more_items", F.array()))).alias("items")
+    )
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1)
-            spans: list[list] = [[] for _ in texts]
-            items: list[set] = [set() for _ in texts]
-            lengths = [0] * len(texts)
-            for key, held in shared:
-                if key not in _built:
-                    _built.clear()  # one block's automaton at a time
-                    _built[key] = build(held.value, window)
-                for i, text in enumerate(texts):
-                    words = words_of(text.as_py())
-                    lengths[i] = len(words)
-                    found, own = _built[key].search(words)
-                    spans[i] += found
-                    items[i] |= own
-            spans = [merged(s) for s in spans]
-            yield pa.record_batch([
-                batch.column(0),
-                pa.array(lengths, pa.int64()),
-                pa.array([sum(b - a for a, b in s) for s in spans], pa.int64()),
-                pa.array([[{"first": a, "end": b} for a, b in s] for s in spans], pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))),
-                pa.array([sorted(i) for i in items], pa.list_(pa.string())),
-            ], names=[id_col, "n_words", "n_hit", "spans", "items"])
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(told, f"`{id_col}` {kind}, n_words long, n_hit long, spans array<struct<first: long, end: long>>, items array<string>")
+            spans = [merged([(s["first"], s["end"]) for s in own]) for own in batch.column(2).to_pylist()]
+            yield pa.record_batch([*batch.columns[:2], *_told(spans, batch.column(3).to_pylist())], names=[id_col, "n_words", "n_hit", "spans", "items"])
+
+    return both.mapInArrow(joined, fields_after(both.schema[0], _FOUND))
 
 
 def cut_spans(text: str, spans: list[tuple[int, int]]) -> str:
@@ -230,4 +250,4 @@ def remove_leaks(docs: DataFrame, leaks: DataFrame, most_words: int, most_share:
     plain = whole.where(~touched).select("doc.*")
     if most_share <= 0:
         return plain  # no document with a hit is left to cut
-    return plain.unionByName(whole.where(touched).select(*[cut(f"doc.`{c}`", "found.spans").alias(c) if c == text_col else F.col(f"doc.`{c}`") for c in docs.columns]))
+    return plain.unionByName(whole.where(touched).select(*[cut(f"doc.{quoted(c)}", "found.spans").alias(c) if c == text_col else F.col(f"doc.{quoted(c)}") for c in docs.columns]))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import runs
+from shoplake.llm.common import fields_after, runs
 
 #: n-gram lengths, and the number of hash buckets that they share.
 ORDERS = (1, 2, 3)
@@ -139,5 +139,4 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
                         langs[a + i], scores[a + i] = known.languages[best], min(p, 1.0)
             yield pa.record_batch([batch.column(0), pa.array(langs, pa.string()), pa.array(scores)], names=[id_col, "lang_pred", "score"])
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(told, f"`{id_col}` {kind}, lang_pred string, score double")
+    return docs.select(id_col, text_col).mapInArrow(told, fields_after(docs.schema[id_col], "lang_pred string, score double"))

@@ -8,6 +8,7 @@ text is read; what passes is checked against the exact counts.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -16,10 +17,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import cut_lineage
+from shoplake.llm.common import cut_lineage, fields_after
 
+#: Shards of the line keys at least, and documents for each shard of a larger corpus. A task builds one shard's filter.
 SHARDS = 64
-#: Filters of up to this size are sent to every executor; beyond it, all lines go to the exact check.
+SHARD_DOCS = 1 << 20
+#: Filters of up to this size are sent to every executor at a time. More are sent in several passes over the text.
 MOST_FILTER_BYTES = 64 << 20
 _SPACE = b" \t\n\r\v\f"
 
@@ -96,23 +99,28 @@ def line_key(line: bytes, least_chars: int = 1) -> bytes | None:
     return xxhash.xxh3_128_digest(plain)
 
 
-def line_keys(docs: DataFrame, least_chars: int = 1, text_col: str = "text") -> DataFrame:
+def _shard(key: bytes, shards: int) -> int:
+    return int.from_bytes(key[12:], "little") % shards
+
+
+def line_keys(docs: DataFrame, least_chars: int = 1, text_col: str = "text", shards: int = SHARDS) -> DataFrame:
     """(shard, key) of every distinct line of every row of `docs`."""
 
     def told(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [k for t in batch.column(0) for k in {line_key(x, least_chars) for x in (t.as_py() or "").encode().split(b"\n")} if k]
-            yield pa.record_batch([pa.array([k[15] % SHARDS for k in found], pa.int32()), pa.array(found, pa.binary())], names=["shard", "key"])
+            yield pa.record_batch([pa.array([_shard(k, shards) for k in found], pa.int32()), pa.array(found, pa.binary())], names=["shard", "key"])
 
     return docs.select(text_col).mapInArrow(told, "shard int, key binary")
 
 
-def count_references(docs: DataFrame, before: DataFrame | None = None, deleted: bool = False, least_chars: int = 1, text_col: str = "text") -> DataFrame:
+def count_references(docs: DataFrame, before: DataFrame | None = None, deleted: bool = False, least_chars: int = 1, text_col: str = "text", shards: int = SHARDS) -> DataFrame:
     """Reference counts (shard, key, n_docs) after `docs` are added to those in `before`, or deleted from them.
 
+    `shards` must be the same for all counts that are put together, and where lines are dropped by them.
     Every row of `docs` counts as a document. Lines that no document has any more disappear.
     """
-    change = line_keys(docs, least_chars, text_col).groupBy("shard", "key").agg(F.count("*").alias("n_docs"))
+    change = line_keys(docs, least_chars, text_col, shards).groupBy("shard", "key").agg(F.count("*").alias("n_docs"))
     if deleted:
         change = change.withColumn("n_docs", -F.col("n_docs"))
     if before is None:
@@ -157,31 +165,45 @@ def update_filters(filters: DataFrame, before: DataFrame, after: DataFrame, leas
 
 
 def drop_common_lines(docs: DataFrame, references: DataFrame, filters: DataFrame, least_docs: int, least_chars: int = 1,
-                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                      id_col: str = "doc_id", text_col: str = "text", shards: int = SHARDS) -> DataFrame:
     """Per row of `docs`: its id, n_lines, n_dropped and `kept`, the text without lines of `least_docs` or more documents.
 
     A null or empty text is one empty line. Lines shorter than `least_chars` always stay. Of
     a text that loses all its lines the empty text remains. Ids may be null or repeated. An
     empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    size = filters.agg(F.coalesce(F.sum(F.length("filter")), F.lit(0))).first()[0]
-    held = spark.sparkContext.broadcast({r.shard: r["filter"] for r in filters.toLocalIterator()}) if size <= MOST_FILTER_BYTES else None
-    kind = docs.schema[id_col].dataType.simpleString()
     # Equal texts lose the same lines. The id only spreads the copies of a text.
     row = F.struct(F.col(id_col).alias("id"), F.sha2(F.coalesce(text_col, F.lit("")), 256).alias("digest")).alias("row")
 
-    def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = held and {s: CuckooFilter.from_bytes(f) for s, f in held.value.items()}
-        for batch in batches:
-            found = [
-                (i, k) for i, t in enumerate(batch.column(1)) for k in {line_key(x, least_chars) for x in (t.as_py() or "").encode().split(b"\n")}
-                if k and (own is None or k[15] % SHARDS in own and k in own[k[15] % SHARDS])
-            ]
-            yield pa.record_batch([batch.column(0).take(pa.array([i for i, _ in found], pa.int64())), pa.array([k for _, k in found], pa.binary())], names=["row", "key"])
-
+    texts = docs.select(row, text_col)
+
+    def suspects(group: list[int]) -> DataFrame:
+        """(row, key) of the lines that the filters of some shards don't rule out."""
+        sent = {r.shard: r["filter"] for r in filters.where(F.col("shard").isin(group)).toLocalIterator()}
+        held = docs.sparkSession.sparkContext.broadcast(sent)  # MOST_FILTER_BYTES, or one filter
+
+        def told(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = {s: CuckooFilter.from_bytes(f) for s, f in held.value.items()}
+            for batch in batches:
+                found = [
+                    (i, k) for i, t in enumerate(batch.column(1)) for k in {line_key(x, least_chars) for x in (t.as_py() or "").encode().split(b"\n")}
+                    if k and (own_filter := own.get(_shard(k, shards))) is not None and k in own_filter
+                ]
+                yield pa.record_batch([batch.column(0).take(pa.array([i for i, _ in found], pa.int64())), pa.array([k for _, k in found], pa.binary())], names=["row", "key"])
+
+        return texts.mapInArrow(told, fields_after(texts.schema["row"], "key binary"))
+
+    groups: list[list[int]] = [[]]
+    size = 0
+    for shard, own in sorted(map(tuple, filters.select("shard", F.length("filter")).collect())):
+        if groups[-1] and size + own > MOST_FILTER_BYTES:
+            groups.append([])
+            size = 0
+        groups[-1].append(shard)
+        size += own
+    found = suspects(groups[0]) if len(groups) == 1 else reduce(DataFrame.unionByName, [cut_lineage(suspects(group)) for group in groups])
     common = references.where(F.col("n_docs") >= least_docs).select("key")
-    drops = docs.select(row, text_col).mapInArrow(suspects, f"row struct<id: {kind}, digest: string>, key binary").join(common, "key").groupBy("row").agg(F.collect_set("key").alias("keys"))
+    drops = found.join(common, "key").groupBy("row").agg(F.collect_set("key").alias("keys"))
 
     def told(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,13 +216,12 @@ def drop_common_lines(docs: DataFrame, references: DataFrame, filters: DataFrame
                 kept.append(b"\n".join(stay))
             yield pa.record_batch([batch.column(0), pa.array(n, pa.int64()), pa.array(dropped, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())], names=[id_col, "n_lines", "n_dropped", "kept"])
 
-    return (
-        docs.select(row, F.col(text_col).alias("text")).join(drops, "row", "left").select("row.id", "text", "keys")
-        .mapInArrow(told, f"`{id_col}` {kind}, n_lines long, n_dropped long, kept string")
-    )
+    whole = docs.select(row, F.col(text_col).alias("text")).join(drops, "row", "left").select("row.id", "text", "keys")
+    return whole.mapInArrow(told, fields_after(docs.schema[id_col], "n_lines long, n_dropped long, kept string"))
 
 
 def dedup_lines(docs: DataFrame, least_docs: int, least_chars: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`drop_common_lines` for a corpus that is counted for the first time."""
-    references = cut_lineage(count_references(docs, least_chars=least_chars, text_col=text_col).where(F.col("n_docs") >= least_docs))
-    return drop_common_lines(docs, references, cut_lineage(build_filters(references, least_docs)), least_docs, least_chars, id_col, text_col)
+    shards = max(SHARDS, docs.count() // SHARD_DOCS)
+    references = cut_lineage(count_references(docs, least_chars=least_chars, text_col=text_col, shards=shards).where(F.col("n_docs") >= least_docs))
+    return drop_common_lines(docs, references, cut_lineage(build_filters(references, least_docs)), least_docs, least_chars, id_col, text_col, shards)

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import cut_lineage
+from shoplake.llm.common import cut_lineage, fields_after
 from shoplake.llm.components import connected_components
 
 _BLOCK = 1 << 15
@@ -57,8 +57,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text
             bits = pa.array([text_fingerprint(t.as_py(), shingle) for t in batch.column(1)], pa.int64())
             yield pa.record_batch([batch.column(0), bits], names=[id_col, "bits"])
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(told, f"`{id_col}` {kind}, bits long")
+    return docs.select(id_col, text_col).mapInArrow(told, fields_after(docs.schema[id_col], "bits long"))
 
 
 def _segment_counts(bits: Column) -> Column:

@@ -16,6 +16,8 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from shoplake.llm.common import fields_after
+
 #: Merge counts kept per worker; the store is emptied when full.
 MOST_KEPT = 300_000
 
@@ -33,6 +35,20 @@ def _lowered_otherwise(normal: Callable[[str], str]) -> list[str]:
     return ["\u03a3", *(a for a, b in zip(new, normal("".join(new)), strict=True) if a != b)]
 
 
+def _split_otherwise(spans: Callable[[str], list[tuple[int, int]]], pattern: regex.Pattern) -> list[str]:
+    """Letters that the tokenizer's pattern engine classes unlike this one, such as those of a newer Unicode."""
+
+    def differ(letters: list[str]) -> bool:
+        text = "".join(f"a{c}a1{c}1\n" for c in letters)
+        return spans(text) != [m.span() for m in pattern.finditer(text)]
+
+    found = []
+    for start in range(0x80, 0x40000, 0x200):
+        letters = [chr(c) for c in range(start, start + 0x200) if not 0xD800 <= c < 0xE000]
+        found += [c for c in letters if differ([c])] if letters and differ(letters) else []
+    return found
+
+
 def token_counter(definition: str) -> Callable[[str | None], int]:
     """A function that counts a text's tokens as the tokenizer of this JSON definition does.
 
@@ -51,7 +67,8 @@ def token_counter(definition: str) -> Callable[[str | None], int]:
         raise ValueError("not a word-level byte BPE tokenizer")
     tokenizer = Tokenizer.from_str(definition)
     merge, normal = tokenizer.model.tokenize, tokenizer.normalizer.normalize_str
-    pieces = regex.compile(split["pattern"]["Regex"]).findall
+    pattern = regex.compile(split["pattern"]["Regex"])
+    pieces = pattern.findall
     letters = _byte_letters()
     byte_of = {c: b for b, c in enumerate(letters)}
     letter_table = dict(enumerate(letters))
@@ -67,11 +84,16 @@ def token_counter(definition: str) -> Callable[[str | None], int]:
             except (KeyError, UnicodeDecodeError):
                 continue  # not the text of any pre-token
     odd = regex.compile(f"[{''.join(_lowered_otherwise(normal))}]").search
+    spans = lambda text: [span for _, span in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+    unlike = "".join(_split_otherwise(spans, pattern))
+    unsure = regex.compile(f"[{unlike}]").search if unlike else lambda text: None
     special = [t["content"] for t in parts["added_tokens"]]
     specials = regex.compile("|".join(map(regex.escape, special))) if special else None
     kept: dict[str, int] = {}
 
     def plain(text: str) -> int:
+        if not text.isascii() and unsure(text):
+            return len(tokenizer.encode(text, add_special_tokens=False).ids)
         simple = text.isascii() or not odd(text) and unicodedata.is_normalized("NFC", text)
         found = pieces(text.lower() if simple else normal(text))
         total = len(found)
@@ -116,5 +138,4 @@ def count_tokens(docs: DataFrame, definition: str, limit: int = 2048, id_col: st
             size = pc.fill_null(pc.binary_length(batch.column(1)), 0).cast(pa.int64())
             yield pa.record_batch([batch.column(0), size, n, pc.greater(n, limit)], names=[id_col, "n_bytes", "n_tokens", "over_limit"])
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(counted, f"`{id_col}` {kind}, n_bytes long, n_tokens long, over_limit boolean")
+    return docs.select(id_col, text_col).mapInArrow(counted, fields_after(docs.schema[id_col], "n_bytes long, n_tokens long, over_limit boolean"))

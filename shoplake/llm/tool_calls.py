@@ -1,6 +1,8 @@
 """Tool calls in chat data: link calls with results, order them, check arguments, write canonical JSON."""
 
 import json
+import re
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -10,6 +12,7 @@ from pyspark.sql.window import Window
 
 from shoplake.llm.common import cut_lineage
 
+_SURROGATES = re.compile("[\ud800-\udfff]")
 _KINDS = {
     "string": lambda v: isinstance(v, str),
     "boolean": lambda v: isinstance(v, bool),
@@ -22,7 +25,12 @@ _KINDS = {
 
 
 def parse(text: str | None) -> object:
-    """The value of JSON text; 1.0 is the integer 1. Raises ValueError for anything that isn't JSON, NaN included."""
+    """The value of JSON text; 1.0 is the integer 1. Raises ValueError for anything that isn't JSON, NaN included.
+
+    Integers may have any number of digits, for which Python's own limit is lifted.
+    """
+    sys.set_int_max_str_digits(0)
+
     def number(digits: str) -> float | int:
         value = float(digits)
         if value in (float("inf"), float("-inf")):
@@ -38,16 +46,22 @@ def parse(text: str | None) -> object:
         raise ValueError("nested too deeply") from e
 
 
+def escaped(text: str) -> str:
+    """Text with lone surrogates, which UTF-8 can't hold, written as JSON escapes."""
+    return _SURROGATES.sub(lambda found: f"\\u{ord(found[0]):04x}", text)
+
+
 def canonical(value: object) -> str:
     """JSON with sorted keys and without white space: equal values give equal text."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return escaped(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False))
 
 
 def problem(value: object, schema: dict, place: str = "arguments") -> str | None:
     """The first way in which a value breaks a schema of type, enum, required, properties, additionalProperties and items."""
-    kind = schema.get("type")
-    if kind and not _KINDS[kind](value):
-        return f"{place}: not of type {kind}"
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_KINDS[kind](value) for kind in kinds):
+        return f"{place}: not of type {' or '.join(kinds)}"
     if "enum" in schema and value not in schema["enum"]:
         return f"{place}: not an allowed value"
     if isinstance(value, dict):
@@ -148,7 +162,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
                         found = problem(value, schemas[row["name"]]) if row["name"] in schemas else "unknown tool"
                     except ValueError:
                         found, value = "arguments: not JSON", row["arguments"]
-                problems.append(found)
+                problems.append(found and escaped(found))
                 records.append(canonical({"arguments": value, "id": row["call_id"], "name": row["name"], "result": row["content"]}))
             kept = batch.select(["conv_id", "call_id", "turn", "level", "status", "n_repeats"])
             yield kept.append_column("problem", pa.array(problems, pa.string())).append_column("record", pa.array(records, pa.string()))

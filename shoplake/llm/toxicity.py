@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import runs
+from shoplake.llm.common import fields_after, runs
 
 #: Labelled documents that a model is fitted on at most; of more, those with the lowest hash of their id are taken.
 MOST_LABELLED = 12_000
-#: Words that get a weight: those whose presence says most about the label, by their chi-square against chance.
+#: Words that get a weight, at most: those whose presence says most about the label, by their chi-square against chance.
 MOST_WORDS = 4096
 LEAST_CHI_SQUARE = 10.0
 _STOP = 2
@@ -105,8 +105,8 @@ def _sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, labe
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-          most: int = MOST_LABELLED, least_docs: int = 3) -> ToxicityModel:
-    """Fit a model to the document labels (1 toxic, 0 not) of at most `most` documents.
+          most: int = MOST_LABELLED, least_docs: int = 3, most_words: int = MOST_WORDS) -> ToxicityModel:
+    """Fit a model to the document labels (1 toxic, 0 not) of at most `most` documents, with weights for at most `most_words` words.
 
     Null labels are left out. Without documents of both labels the model knows no word and
     gives every text the share of toxic ones.
@@ -131,7 +131,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log(share / (1 - share))))
     expected = F.col("n") * (k / n)
     telling = F.pow(F.col("k") - expected, 2) / expected
-    best = tally.where("not whole").where(telling >= LEAST_CHI_SQUARE).orderBy(telling.desc(), "word").limit(MOST_WORDS)
+    best = tally.where("not whole").where(telling >= LEAST_CHI_SQUARE).orderBy(telling.desc(), "word").limit(most_words)
     words = np.sort(np.array([r.word for r in best.select("word").collect()], np.int64).view(np.uint64))
     blank = ToxicityModel(words, np.zeros(len(words)), 0.0)
     shared = docs.sparkSession.sparkContext.broadcast(blank)
@@ -197,7 +197,7 @@ def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_co
     Null and empty texts score as one sentence without known words. Every text is read to
     its end. The first of equally bad sentences is named. Repeated rows stay repeated.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # MOST_WORDS weights at most
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # one weight for each known word
 
     def told(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -209,5 +209,4 @@ def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_co
                     pa.array([t[f[2] : f[3]].decode(errors="ignore").strip() for t, f in zip(texts, found, strict=True)], pa.string()),
                 ], names=[id_col, "score", "sentence_score", "worst_sentence"])
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(told, f"`{id_col}` {kind}, score double, sentence_score double, worst_sentence string")
+    return docs.select(id_col, text_col).mapInArrow(told, fields_after(docs.schema[id_col], "score double, sentence_score double, worst_sentence string"))

@@ -36,8 +36,9 @@ def test_equals_brute_force(documents):
     assert line_dedup.dedup_lines(documents(["a"]).limit(0), 2).count() == 0
 
 
-def test_without_filters_the_result_is_the_same(documents, monkeypatch):
-    monkeypatch.setattr(line_dedup, "MOST_FILTER_BYTES", 0)
+def test_filters_in_many_small_groups_and_shards_give_the_same(documents, monkeypatch):
+    monkeypatch.setattr(line_dedup, "MOST_FILTER_BYTES", 100)
+    monkeypatch.setattr(line_dedup, "SHARDS", 5)
     texts = random_texts(30)
     rows = line_dedup.dedup_lines(documents(texts), 5).orderBy("doc_id").collect()
     assert [tuple(r)[1:] for r in rows] == plain(texts, 5)

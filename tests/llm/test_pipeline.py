@@ -1,3 +1,5 @@
+import pytest
+
 import corpus_pipeline
 
 PASSAGE = "one two three four five six seven eight nine ten"
@@ -34,3 +36,21 @@ def test_the_mix_is_written_in_its_order(spark, documents, tmp_path):
     order = [r.source for f in files for r in spark.read.parquet(str(f)).collect()]
     # b weighs twice as much as a and is repeated for it, so every third document is from a.
     assert len(order) == 24 and all(sorted(order[k : k + 3]) == ["a", "b", "b"] for k in range(0, 24, 3))
+
+
+def test_all_stages_with_odd_column_names_and_long_texts(spark, documents, tmp_path):
+    spark.createDataFrame([(1, PASSAGE)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    text = lambda k: " ".join(f"{'kst'[(i * k) % 3]}{'aeiou'[(i + k) % 5]}{i % (7 + k)}" for i in range(40 + k))
+    texts = [*[text(k) for k in range(30)], text(4), "12 34", None, "long words " * 300_000]
+    docs = documents(texts, langs=["aa"] * len(texts)).withColumnRenamed("score", "a `quoted` name").withColumnRenamed("size", "with space")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    placed = corpus_pipeline.run(spark, str(tmp_path))
+    own = [c for c in docs.columns if c != "shard"]  # the shard number takes the place of a column of that name
+    assert placed.columns[: len(own)] == own and placed.columns[len(own) :] == ["shard", "slot"]
+    assert sorted(r.text for r in placed.collect()) == sorted([*texts[:30], texts[-1]])
+
+
+def test_without_language_labels_the_pipeline_stops(spark, documents, tmp_path):
+    with pytest.raises(ValueError, match="language label"):
+        corpus_pipeline.keep_known_languages(spark, documents(["some text"]), str(tmp_path))
+    assert corpus_pipeline.keep_known_languages(spark, documents(["some text"]).limit(0), str(tmp_path)).count() == 0

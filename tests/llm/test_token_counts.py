@@ -20,6 +20,7 @@ def test_counts_equal_the_library_on_random_text(definition):
     draw = random.Random(5)
     letters = "aAbZ éÉİΣς́̇'st reLL0 9²½\n\t\x1c\x85 #$%&<|>ſKÅ‍नि中漢😀ñꟋ"
     texts = ["".join(draw.choices(letters, k=draw.randint(0, 30))) for _ in range(3000)]
+    texts += [f"{a}{chr(c)}{b}" for c in (0x88F, 0xC5C, 0xCDC, 0x32808, *draw.sample(range(0xE000, 0x40000), 3000)) for a, b in (("a", "a"), ("1 ", "st"))]
     texts += [f"{t}<|endoftext|>{t}<|startoftext|>" for t in texts[:200]] + ["the " * 50_000]
     assert [count(t) for t in texts] == [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
 

@@ -58,3 +58,14 @@ def test_canonical_json():
         with pytest.raises(ValueError):
             parse(text)
     assert problem({"q": "", "z": 1}, SCHEMA) == "arguments.z: unknown" and problem([], SCHEMA) == "arguments: not of type object"
+
+
+def test_valid_json_that_is_hard_to_write(spark):
+    # Made-up arguments: an escaped lone surrogate, an integer of many digits, and a type that is one of several.
+    digits = "7" * 5000
+    arguments = ['{"q":"\\ud800","\\udc00":1}', f'{{"q":{digits}}}', "null", "3"]
+    schema = {"type": ["object", "null"], "properties": {"q": {"type": ["string", "integer"]}}, "additionalProperties": False}
+    calls = spark.createDataFrame([(1, str(k), k, "find", a, None, None) for k, a in enumerate(arguments)], CALLS)
+    rows = link_tool_calls(calls, spark.createDataFrame([], RESULTS), {"find": schema}).orderBy("turn").collect()
+    assert [r.problem for r in rows] == ["arguments.\\udc00: unknown", None, None, "arguments: not of type object or null"]
+    assert json.loads(rows[0].record)["arguments"] == {"q": "\ud800", "\udc00": 1} and digits in rows[1].record
