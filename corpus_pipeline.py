@@ -8,15 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm import decontamination, language_id, mixing, sharding, simhash
-from shoplake.llm.common import id_bucket, read_table
+from shoplake.llm.common import id_bucket, quoted, read_table
 from shoplake.sources.storage import new_work_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; texts without a letter or of doubtful language go."""
+    """Documents whose language the labelled ones teach; texts without a letter go.
+
+    Without any labelled document no language is known, which would drop the whole corpus: that raises ValueError.
+    """
+    if docs.isEmpty():
+        return docs
     model = language_id.train(docs.where(id_bucket("doc_id", 5) != 0))
+    if not model.languages:
+        raise ValueError("no document has a language label to learn from")
     told = language_id.identify(docs.select(F.struct("*").alias("doc"), "text"), model, id_col="doc")
-    return told.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= 0.5)).select("doc.*")
+    return told.where(F.col("lang_pred") != language_id.UNKNOWN).select("doc.*")
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
@@ -24,7 +31,7 @@ def with_row_key(docs: DataFrame) -> DataFrame:
 
     Keys sort by id, null last.
     """
-    rest = [c for c in docs.columns if c not in ("doc_id", "text")]
+    rest = [quoted(c) for c in docs.columns if c not in ("doc_id", "text")]
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.sha2("text", 256).alias("digest"), F.struct(F.lit(0).alias("_"), *rest).alias("rest"))
     return docs.select(key.alias("row"), "text", "source", F.struct("*").alias("doc"))
 
