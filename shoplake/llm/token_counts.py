@@ -7,6 +7,7 @@ pre-token then counts one by a set look-up. Only the rest goes through the merge
 """
 
 import json
+import re
 import unicodedata
 from collections.abc import Callable, Iterator
 
@@ -35,18 +36,14 @@ def _lowered_otherwise(normal: Callable[[str], str]) -> list[str]:
     return ["\u03a3", *(a for a, b in zip(new, normal("".join(new)), strict=True) if a != b)]
 
 
-def _split_otherwise(spans: Callable[[str], list[tuple[int, int]]], pattern: regex.Pattern) -> list[str]:
+def _split_otherwise(spans: Callable[[str], list[tuple[int, int]]], pattern: regex.Pattern) -> frozenset[str]:
     """Letters that the tokenizer's pattern engine classes unlike this one, such as those of a newer Unicode."""
-
-    def differ(letters: list[str]) -> bool:
-        text = "".join(f"a{c}a1{c}1\n" for c in letters)
-        return spans(text) != [m.span() for m in pattern.finditer(text)]
-
-    found = []
-    for start in range(0x80, 0x40000, 0x200):
-        letters = [chr(c) for c in range(start, start + 0x200) if not 0xD800 <= c < 0xE000]
-        found += [c for c in letters if differ([c])] if letters and differ(letters) else []
-    return found
+    found = set()
+    for start in range(0x80, 0x40000, 0x4000):
+        letters = [chr(c) for c in range(start, start + 0x4000) if not 0xD800 <= c < 0xE000]
+        text = "".join(f"a{c}{c}\n" for c in letters)  # split in another way for a letter, a digit, a space and all others
+        found |= {letters[a // 4] for a, _ in {*spans(text)} ^ {m.span() for m in pattern.finditer(text)}}
+    return frozenset(found)
 
 
 def token_counter(definition: str) -> Callable[[str | None], int]:
@@ -85,14 +82,15 @@ def token_counter(definition: str) -> Callable[[str | None], int]:
                 continue  # not the text of any pre-token
     odd = regex.compile(f"[{''.join(_lowered_otherwise(normal))}]").search
     spans = lambda text: [span for _, span in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-    unlike = "".join(_split_otherwise(spans, pattern))
-    unsure = regex.compile(f"[{unlike}]").search if unlike else lambda text: None
+    unlike = _split_otherwise(spans, pattern)
+    # One range is searched fast and rules out nearly all texts; only the others are looked through letter by letter.
+    beyond = re.compile(f"[{min(unlike, default=chr(0x10FFFF))}-\U0010ffff]").search
     special = [t["content"] for t in parts["added_tokens"]]
     specials = regex.compile("|".join(map(regex.escape, special))) if special else None
     kept: dict[str, int] = {}
 
     def plain(text: str) -> int:
-        if not text.isascii() and unsure(text):
+        if not text.isascii() and beyond(text) and not unlike.isdisjoint(text):
             return len(tokenizer.encode(text, add_special_tokens=False).ids)
         simple = text.isascii() or not odd(text) and unicodedata.is_normalized("NFC", text)
         found = pieces(text.lower() if simple else normal(text))
