@@ -3,16 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A leading year-month-day or day/month/year date with a four-digit year and
-# one- or two-digit month and day; text after the date is ignored.
-YMD_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?!\d)"
+# A leading date with a four-digit year and one- or two-digit month and day. Text after it is ignored.
+YMD_PATTERN = r"^(?!0000)\d{4}-\d{1,2}-\d{1,2}(?!\d)"
 DMY_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?!\d)"
 
 
-def _iso_text(year: Column, month: Column, day: Column) -> Column:
-    return F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-
-
 def parse_date(col: Column | str) -> Column:
     """Read a text date written as y-M-d or d/M/y, after trimming spaces.
 
@@ -23,21 +18,8 @@ def parse_date(col: Column | str) -> Column:
     give NULL. It never raises, whatever the ANSI setting.
     """
     text = F.trim(F.col(col) if isinstance(col, str) else col)
-    ymd = _iso_text(
-        F.regexp_extract(text, YMD_PATTERN, 1),
-        F.regexp_extract(text, YMD_PATTERN, 2),
-        F.regexp_extract(text, YMD_PATTERN, 3),
-    )
-    dmy = _iso_text(
-        F.regexp_extract(text, DMY_PATTERN, 3),
-        F.regexp_extract(text, DMY_PATTERN, 2),
-        F.regexp_extract(text, DMY_PATTERN, 1),
-    )
-    iso = (
-        F.when(text.rlike(YMD_PATTERN), ymd)
-        .when(text.rlike(DMY_PATTERN), dmy)
-    )
-    return F.try_to_date(iso, "yyyy-MM-dd")
+    year_first = F.regexp_replace(text, DMY_PATTERN, "$3-$2-$1")
+    return F.regexp_extract(year_first, YMD_PATTERN, 0).try_cast("date")
 
 
 def period_start(col: Column | str, unit: str) -> Column:

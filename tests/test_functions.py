@@ -21,6 +21,13 @@ from shoplake.functions import (
     ("31/02/2024", None),
     ("03/25/2024", None),
     ("05/03/24", None),
+    ("2024-03-05Z", date(2024, 3, 5)),
+    ("5/3/2024T09:30", date(2024, 3, 5)),
+    ("2024-03-051", None),
+    ("5/3/20245", None),
+    ("0000-01-01", None),
+    ("2024-02-30", None),
+    ("2024", None),
     ("n/a", None),
     ("", None),
     (None, None),
