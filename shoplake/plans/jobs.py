@@ -58,18 +58,20 @@ def ingest_job(spark: SparkSession, raw: dict[str, DataFrame], lake: Lake, run_i
     from the lake, not recomputed). Each extract is compared for repeats once:
     its distinct rows with their number of copies feed both cleaning and audit.
     The audit is kept by run in the lake, and the run's rows replace table raw.ingest_audit.
+    Table raw.amount_audit tells how many amounts of the extracts sums have to leave out.
     """
-    tables.ensure_database(spark, "raw", lake.database("raw"))
+    tables.ensure_database(spark, lake.named("raw"), lake.database("raw"))
     counted = {}
     for table, cleaner in CLEANERS.items():
         counted[table] = checkpointed(quality.count_copies(raw[table], schemas.EXTRACTS[table].fieldNames()))
         cleaned = cleaner(counted[table], run_id, now, distinct=True)
         lake_io.write_partitioned(cleaned, lake.raw(table), LAKE_PARTITIONS[table])
         written = lake_io.read_partitioned(spark, lake.raw(table), CLEAN_COLUMNS[table])
-        tables.write_table(written, f"raw.{table}", lake.table("raw", table), jdbc)
+        tables.write_table(written, lake.named("raw", table), lake.table("raw", table), jdbc)
     lake_io.append_run(quality.ingest_audit(counted, run_id), lake.audit("ingest"), run_id)
     audit = lake_io.read_runs(spark, lake.audit("ingest")).filter(F.col("pipeline_run_id") == F.lit(run_id)).select(*AUDIT_COLUMNS)
-    tables.write_table(audit, "raw.ingest_audit", lake.table("raw", "ingest_audit"), jdbc)
+    tables.write_table(audit, lake.named("raw", "ingest_audit"), lake.table("raw", "ingest_audit"), jdbc)
+    tables.write_table(quality.amount_audit(counted, run_id), lake.named("raw", "amount_audit"), lake.table("raw", "amount_audit"), jdbc)
     return audit
 
 
@@ -89,10 +91,10 @@ def _published(spark: SparkSession, df: DataFrame, database: str, name: str, lak
     """Replace a database table with df; return its rows from the lake, never over the database connection."""
     if jdbc is not None:
         df = checkpointed(df)
-        tables.write_table(df, f"{database}.{name}", jdbc=jdbc)
+        tables.write_table(df, lake.named(database, name), jdbc=jdbc)
         return df
-    tables.write_table(df, f"{database}.{name}", lake.table(database, name))
-    return spark.table(f"{database}.{name}")
+    tables.write_table(df, lake.named(database, name), lake.table(database, name))
+    return spark.table(lake.named(database, name))
 
 
 def analytics_job(spark: SparkSession, lake: Lake, run_id: str, now: datetime,
@@ -109,14 +111,14 @@ def analytics_job(spark: SparkSession, lake: Lake, run_id: str, now: datetime,
     enriched = checkpointed(enrichment.enriched_orders(raw["orders"], raw["customers"], raw["order_items"]))
     quality.enforce_gate(quality.dq_gate(enriched))
 
-    tables.ensure_database(spark, "staging", lake.database("staging"))
-    tables.ensure_database(spark, "analytics", lake.database("analytics"))
+    tables.ensure_database(spark, lake.named("staging"), lake.database("staging"))
+    tables.ensure_database(spark, lake.named("analytics"), lake.database("analytics"))
     counts: dict[str, int] = {}
 
     orphans = enrichment.orphan_items(raw["order_items"], raw["orders"])
     lake_io.append_run(orphans.drop("pipeline_run_id"), lake.orphan_log, run_id)
     if jdbc is not None:
-        tables.append_table(orphans.withColumn("pipeline_run_id", F.lit(run_id)), "raw.orphaned_order_items", jdbc)
+        tables.append_table(orphans.withColumn("pipeline_run_id", F.lit(run_id)), lake.named("raw", "orphaned_order_items"), jdbc)
     counts["orphaned_order_items"] = (
         lake_io.read_runs(spark, lake.orphan_log).filter(F.col("pipeline_run_id") == F.lit(run_id)).count()
     )
@@ -206,18 +208,18 @@ def publish_marts(spark: SparkSession, staging: dict[str, DataFrame], lake: Lake
                                           None, []),
         "agg_return_analysis": (marts.agg_return_analysis(returns, base), None, []),
     }
-    tables.ensure_database(spark, "marts", lake.database("marts"))
+    tables.ensure_database(spark, lake.named("marts"), lake.database("marts"))
     rows = []
     for name in STAGING_VIEWS:
         rows.append((name, "view", spark.table(name).count()))
     for name in MART_TABLES:
         df, cluster_by, bloom = built[name]
         if cluster_by:
-            tables.publish_lookup_table(df, f"marts.{name}", lake.table("marts", name), cluster_by, bloom)
+            tables.publish_lookup_table(df, lake.named("marts", name), lake.table("marts", name), cluster_by, bloom)
         else:
             df.coalesce(1).write.mode("overwrite").format("parquet").option(
-                "path", lake.table("marts", name)).saveAsTable(f"marts.{name}")
-        rows.append((name, "table", spark.table(f"marts.{name}").count()))
+                "path", lake.table("marts", name)).saveAsTable(lake.named("marts", name))
+        rows.append((name, "table", spark.table(lake.named("marts", name)).count()))
     return _report(spark, rows, "name string, kind string, row_count bigint")
 
 
@@ -228,8 +230,8 @@ def marts_job(spark: SparkSession, lake: Lake, as_of: date) -> DataFrame:
     Returns publish_marts' rows.
     """
     published = publish_marts(spark, staging_frames(spark, lake, as_of), lake)
-    report = quality.mart_assertions(*[spark.table(f"marts.{m}") for m in MART_TABLES])
-    tables.write_table(report, "marts.mart_assertions", lake.table("marts", "mart_assertions"))
+    report = quality.mart_assertions(*[spark.table(lake.named("marts", m)) for m in MART_TABLES])
+    tables.write_table(report, lake.named("marts", "mart_assertions"), lake.table("marts", "mart_assertions"))
     return published
 
 
@@ -310,10 +312,10 @@ def prototype_extract(spark: SparkSession, raw: dict[str, DataFrame], lake: Lake
     order, a per-partition top-n) and the logged row count (an observed
     metric of the same pass). Returns the wide table.
     """
-    tables.ensure_database(spark, "landing", lake.database("landing"))
+    tables.ensure_database(spark, lake.named("landing"), lake.database("landing"))
     for table in ("orders", "customers"):
-        tables.write_table(raw[table], f"landing.{table}", lake.table("landing", table))
-    wide = enrichment.wide_orders(spark.table("landing.orders"), raw["order_items"], spark.table("landing.customers"))
+        tables.write_table(raw[table], lake.named("landing", table), lake.table("landing", table))
+    wide = enrichment.wide_orders(spark.table(lake.named("landing", "orders")), raw["order_items"], spark.table(lake.named("landing", "customers")))
     seen = Observation("wide_orders")
     sample = enrichment.wide_orders_preview(wide.observe(seen, F.count(F.lit(1)).alias("rows")), sample_rows)
     for row in sample.collect():

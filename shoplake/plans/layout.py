@@ -5,9 +5,17 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Lake:
-    """Paths under one lake root; catalog databases live beside the tables."""
+    """Paths under one lake root; catalog databases live beside the tables.
+
+    `prefix` goes before the names of its catalog databases. Lakes that share a catalog need different ones.
+    """
 
     root: str
+    prefix: str = ""
+
+    def named(self, database: str, table: str | None = None) -> str:
+        """The catalog's name of one of the lake's databases or tables, such as `raw.orders`."""
+        return self.prefix + (database if table is None else f"{database}.{table}")
 
     def raw(self, table: str) -> str:
         return f"{self.root}/raw/{table}"

@@ -323,6 +323,13 @@ def ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table("raw.ingest_audit")
 
 
+def amount_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How many amounts of each extract are missing, or are no money and so left out of sums."""
+    from shoplake import schemas
+    raw = extracts.read_extracts(spark, folder)
+    return quality.amount_audit({table: quality.count_copies(raw[table], schemas.EXTRACTS[table].fieldNames()) for table in quality.AMOUNTS}, RUN_ID)
+
+
 def mart_assertions(spark: SparkSession, folder: str) -> DataFrame:
     """Checks of the four marts as the marts job built them: NULL keys, repeated keys, facts without a customer."""
     marts_job(spark, folder)
