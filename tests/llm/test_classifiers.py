@@ -1,4 +1,6 @@
+import math
 import random
+from collections import Counter
 
 import numpy as np
 
@@ -26,6 +28,35 @@ def test_languages_of_unseen_texts(documents):
     assert all(0 <= r.score <= 1 for r in rows) and [r.score for r in rows[80:83]] == [0, 0, 0]
 
 
+def plain_buckets(text):
+    """The hash bucket of every n-gram of a text, one letter at a time."""
+    padded, found = "  " + "".join(c if c.isalpha() else " " for c in text.lower()) + "  ", []
+    for end in range(3, len(padded) + 1):
+        for n in language_id.ORDERS:
+            mixed = 0
+            for k, letter in enumerate(padded[end - n : end], 1):
+                mixed = (ord(letter) * 0x9E3779B1 ^ (mixed + k) * 0x85EBCA6B) % 2**32
+            found.append((mixed ^ mixed >> 15) * 0x2C1B3C6D % 2**32 >> 17)
+    return found
+
+
+def test_language_scores_equal_plain_naive_bayes(documents):
+    draw = random.Random(4)
+    langs = [draw.choice("aaabc") * 2 for _ in range(60)]
+    texts = ["Ka, ño!", *(prose(draw, g, draw.randint(1, 9))[: draw.randint(3, 60)] for g in langs[1:])]
+    counts, share = {g: Counter() for g in set(langs)}, Counter(langs)
+    for g, text in zip(langs, texts, strict=True):
+        counts[g].update(plain_buckets(text))
+    total = {g: sum(c.values()) + 0.5 * language_id.BUCKETS for g, c in counts.items()}
+    unseen = ["ka", "ert ño", "seki 7 TO", "ung", "zzz"]
+    found = language_id.identify(documents(unseen), language_id.train(documents(texts, langs=langs))).orderBy("doc_id").collect()
+    for text, row in zip(unseen, found, strict=True):
+        logs = {g: math.log(share[g] / 60) + sum(math.log((counts[g][b] + 0.5) / total[g]) for b in plain_buckets(text)) for g in counts}
+        best = max(logs, key=logs.get)
+        assert row.lang_pred == best
+        assert abs(row.score - 1 / sum(math.exp(v - logs[best]) for v in logs.values())) < 1e-3
+
+
 def test_blocks_do_not_change_language_scores(monkeypatch):
     draw = random.Random(3)
     model = language_id.LanguageModel(["a", "b"], np.random.default_rng(0).normal(size=(language_id.BUCKETS, 2)).astype(np.float32) / 50, np.zeros(2))

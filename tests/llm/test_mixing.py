@@ -1,3 +1,5 @@
+from itertools import groupby
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,5 +52,26 @@ def test_the_order_serves_all_sources_alike(mixed):
         assert sum(r.size for r in own) / own[0].target == pytest.approx(0.25, abs=0.02)
 
 
+def test_taken_documents_equal_a_plain_queue(spark, documents, mixed):
+    texts, rows, _, _ = mixed
+    ids = spark.range(len(texts)).select("id", F.xxhash64(F.lit(0), "id").alias("spot")).collect()
+    spots = {r.id: r.spot % 2**64 for r in ids}
+    sent, turns = {}, []
+    for turn in range(3):
+        for r in sorted(rows, key=lambda r: spots[r.doc_id]):
+            if r.size:
+                sent[r.source] = sent.get(r.source, 0) + r.size
+                turns.append((sent[r.source] / r.target, r.size, r.doc_id))
+    budget, spent, copies = sum(r.size for r in rows), 0, {r.doc_id: int(not r.size) for r in rows}
+    for _, served in groupby(sorted(turns), key=lambda t: t[0]):  # documents that finish together are taken together
+        served = list(served)
+        spent += sum(size for _, size, _ in served)
+        if spent > budget:
+            break
+        for _, _, doc in served:
+            copies[doc] += 1
+    assert copies == {r.doc_id: r.copies for r in rows}
+
+
 def test_no_rows(documents):
     assert mix(documents(["a"]).limit(0), word_count(F.col("text")), (1,)).count() == 0

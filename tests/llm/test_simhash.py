@@ -49,6 +49,14 @@ def test_groups_equal_brute_force(documents):
     assert {r.doc_id: r.component_id for r in rows} == true and len(rows) == len(texts)
 
 
+def test_long_texts_are_read_to_their_end():
+    draw = random.Random(5)
+    words = [str(draw.randrange(9)) for _ in range(70_000)]
+    text = " ".join(words)
+    assert text_fingerprint(text) % (1 << 64) == plain_fingerprint(text)
+    assert text_fingerprint(f"{text} {'z y x ' * 70_000}") != text_fingerprint(text)
+
+
 def test_repeated_rows_and_no_rows(documents):
     rows = near_duplicate_groups(documents(["a b c d", "a b c d", "q"], ids=[7, 7, 9])).collect()
     assert sorted((r.doc_id, r.component_id) for r in rows) == [(7, 7), (7, 7), (9, 9)]
