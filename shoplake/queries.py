@@ -296,7 +296,7 @@ def agg_return_analysis(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_monthly_unique_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct customers per month and category."""
-    return approx.approx_monthly_unique_customers(int_enriched_orders(spark, folder))
+    return approx.approx_monthly_unique_customers(_weighted_order_categories(spark, folder))
 
 
 def approx_category_order_counts(spark: SparkSession, folder: str) -> DataFrame:
