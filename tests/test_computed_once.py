@@ -5,7 +5,7 @@ import glob
 import pytest
 
 from shoplake import queries as q
-from shoplake.sources import bi, extracts, lake as lake_io, storage
+from shoplake.sources import bi, extracts, lake as lake_io, serving, storage
 
 
 @pytest.fixture
@@ -19,6 +19,8 @@ def shop(golden_raw, tmp_path) -> str:
 @pytest.mark.parametrize("query, module, writer", [
     ("bi_extracts", bi, "write_extract"),
     ("orphan_items_log", lake_io, "append_run"),
+    ("category_revenue_upsert", serving, "upsert"),
+    ("rolling_metrics_upsert", serving, "upsert"),
 ])
 def test_repeated_writes_do_not_read_the_extracts_again(spark, shop, monkeypatch, query, module, writer):
     read, write = [], getattr(module, writer)
