@@ -5,6 +5,7 @@ import glob
 import pytest
 
 from shoplake import queries as q
+from shoplake.operators import marts
 from shoplake.sources import bi, extracts, lake as lake_io, serving, storage
 
 
@@ -33,3 +34,11 @@ def test_repeated_writes_do_not_read_the_extracts_again(spark, shop, monkeypatch
     getattr(q, query)(spark, shop).collect()
     assert read and not [name for name in read if shop in name]
     assert not glob.glob(f"{storage.shared_root(spark)}/shoplake/work-*")
+
+
+def test_returns_join_orders_before_their_lines(spark, shop):
+    fact = q.fct_orders(spark, shop)
+    plan = fact._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Union") < plan.index("Join")
+    joined = marts.fct_orders(q.int_enriched_orders(spark, shop), q.stg_returns(spark, shop))
+    assert fact.exceptAll(joined).isEmpty() and joined.exceptAll(fact).isEmpty()
