@@ -42,3 +42,9 @@ def test_returns_join_orders_before_their_lines(spark, shop):
     assert plan.index("Union") < plan.index("Join")
     joined = marts.fct_orders(q.int_enriched_orders(spark, shop), q.stg_returns(spark, shop))
     assert fact.exceptAll(joined).isEmpty() and joined.exceptAll(fact).isEmpty()
+
+
+def test_return_analysis_needs_only_returned_orders(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "order_id string, line int")
+    returns = spark.createDataFrame([("a",), ("a",), (None,)], "order_id string")
+    assert sorted(r.line for r in marts.of_returned_orders(rows, returns).collect()) == [1, 2]
