@@ -3,6 +3,7 @@
 import glob
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplake import queries as q
 from shoplake.operators import marts
@@ -36,6 +37,19 @@ def test_repeated_writes_do_not_read_the_extracts_again(spark, shop, monkeypatch
     assert not glob.glob(f"{storage.shared_root(spark)}/shoplake/work-*")
 
 
+def test_monthly_writes_compute_each_row_once(spark, tmp_path):
+    calls = spark.sparkContext.accumulator(0)
+
+    def counted(day):
+        calls.add(1)
+        return day
+
+    days = spark.range(60).select(F.udf(counted, "int")(F.col("id").cast("int")).alias("day"))
+    lake_io.write_monthly(days.select(F.date_add(F.lit("2024-01-01"), "day").alias("order_date")), str(tmp_path / "lake"))
+    assert calls.value == 60
+    assert lake_io.read_month(spark, str(tmp_path / "lake"), 2024, 2).count() == 29
+
+
 def test_returns_join_orders_before_their_lines(spark, shop):
     fact = q.fct_orders(spark, shop)
     plan = fact._jdf.queryExecution().optimizedPlan().toString()
