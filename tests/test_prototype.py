@@ -51,3 +51,10 @@ def test_prototype_extract_registers_tables_and_logs_sample_and_count(spark, gol
     samples = [m for m in messages if m.startswith("wide order sample:")]
     assert len(samples) == 5
     assert "'order_id': 'ord1'" in samples[0] and "'item_id': 'I1'" in samples[0]
+
+
+def test_prototype_extract_joins_the_wide_table_once(spark, golden_raw, tmp_path):
+    wide = jobs.prototype_extract(spark, golden_raw, Lake(str(tmp_path / "lake")))
+    assert "Join" not in wide._jdf.queryExecution().optimizedPlan().toString()
+    joined = enrichment.wide_orders(golden_raw["orders"], golden_raw["order_items"], golden_raw["customers"])
+    assert wide.exceptAll(joined).isEmpty() and joined.exceptAll(wide).isEmpty()
