@@ -50,6 +50,19 @@ def test_monthly_writes_compute_each_row_once(spark, tmp_path):
     assert lake_io.read_month(spark, str(tmp_path / "lake"), 2024, 2).count() == 29
 
 
+def test_daily_writes_compute_each_row_once(spark, tmp_path):
+    calls = spark.sparkContext.accumulator(0)
+
+    def counted(day):
+        calls.add(1)
+        return day
+
+    days = spark.range(60).select(F.udf(counted, "int")(F.col("id").cast("int")).alias("day"), "id")
+    lake_io.write_partitioned(days, str(tmp_path / "lake"), ["day"])
+    assert calls.value == 60
+    assert lake_io.read_partitioned(spark, str(tmp_path / "lake"), ["id", "day"]).where("id = day").count() == 60
+
+
 def test_returns_join_orders_before_their_lines(spark, shop):
     fact = q.fct_orders(spark, shop)
     plan = fact._jdf.queryExecution().optimizedPlan().toString()
