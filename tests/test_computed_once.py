@@ -1,6 +1,7 @@
 """Rows that are written or read several times are computed once, and joins meet few rows."""
 
 import glob
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,3 +76,29 @@ def test_return_analysis_needs_only_returned_orders(spark):
     rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "order_id string, line int")
     returns = spark.createDataFrame([("a",), ("a",), (None,)], "order_id string")
     assert sorted(r.line for r in marts.of_returned_orders(rows, returns).collect()) == [1, 2]
+
+
+@pytest.fixture
+def staged_parts(spark):
+    """Staged orders, customers and lines, made up for the test: repeated keys, unknown customers, missing dates and amounts."""
+    january, march = date(2024, 1, 1), date(2024, 3, 1)
+    orders = [
+        ("a", "c1", january, 10.0, 9.0), ("a", "c2", january, 20.0, 20.0), ("a", "c1", march, 5.0, 5.0), ("b", "c1", january, 1.0, 0.5),
+        ("b", "c1", january, 1.0, 0.5), ("c", "c2", None, 7.0, 7.0), ("d", "c2", None, 8.0, None), ("e", "c9", march, 3.0, 3.0), ("f", "c2", january, 4.0, 4.0),
+    ]
+    people = [("c1",), ("c2",), ("c2",)]
+    lines = [("a", "Books"), ("a", "Books"), ("a", "Toys"), ("b", "Books"), ("b", None), ("c", "Toys"), ("x", "Toys")]
+    return (
+        spark.createDataFrame(orders, "order_id string, customer_id string, order_month date, total_amount double, net_amount double"),
+        spark.createDataFrame(people, "customer_id string"),
+        spark.createDataFrame(lines, "order_id string, category string"),
+    )
+
+
+def test_monthly_metrics_count_orders_and_customers_without_repeating_rows(staged_parts):
+    orders, customers, lines = staged_parts
+    found = marts.monthly_category_metrics_from_parts(*staged_parts)
+    whole = marts.monthly_category_metrics(orders.join(customers, "customer_id").join(lines, "order_id", "left"))
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
+    assert "Expand" in whole._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
