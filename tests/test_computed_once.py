@@ -102,3 +102,10 @@ def test_monthly_metrics_count_orders_and_customers_without_repeating_rows(stage
     assert sorted(map(tuple, found.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
     assert "Expand" in whole._jdf.queryExecution().optimizedPlan().toString()
     assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_revenue_shares_compute_the_metrics_once(spark):
+    rows = [(date(2024, 1, 1), "Books", 30.0), (date(2024, 1, 1), None, 10.0), (None, "Toys", 5.0), (None, "Books", None), (date(2024, 2, 1), "Toys", 0.0)]
+    report = marts.agg_revenue_by_category_month(spark.createDataFrame(rows, "order_month date, category string, total_net_revenue double"))
+    assert [r.revenue_share_pct for r in report.collect()] == [None, 100.0, None, 75.0, 25.0]
+    assert "Join" not in report._jdf.queryExecution().optimizedPlan().toString()
