@@ -2,14 +2,14 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.sources.storage import checkpointed
+from shoplake.sources.storage import checkpointed, new_work_folder
 
 #: Months that a forecast looks back at most, and months that the methods are compared on.
 LOOK_BACK = 12
@@ -97,5 +97,8 @@ def reorder_score(orders: DataFrame, profiles: DataFrame, cut_off: date, length:
     if share is None or share in (0, 1):
         return told(cut_off).select("customer_id", F.lit(0.5 if share is None else share).alias("probability"), "ordered_again")
     steps = [VectorAssembler(inputCols=HABITS, outputCol="raw"), StandardScaler(inputCol="raw", outputCol="features", withMean=True), LogisticRegression(regParam=0.001)]
-    scored = Pipeline(stages=steps).fit(lessons).transform(told(cut_off))
+    folder = new_work_folder(orders.sparkSession, "reorder_model")
+    Pipeline(stages=steps).fit(lessons).save(folder)
+    # A fresh model holds on to the session, which can't be sent to tasks once rows have been observed in it; a stored one doesn't.
+    scored = PipelineModel.load(folder).transform(told(cut_off))
     return scored.select("customer_id", vector_to_array("probability")[1].alias("probability"), "ordered_again")

@@ -3,6 +3,9 @@
 import random
 from datetime import date, timedelta
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from shoplake.operators import forecasts
 
 NOVEMBER = date(2024, 11, 1)
@@ -48,3 +51,13 @@ def test_frequent_customers_score_higher_and_later_orders_change_nothing(spark):
     earlier = run([o for o in orders if o[1] and o[1] < cut_off])
     assert all(abs(earlier[c].probability - r.probability) < 1e-9 and not earlier[c].ordered_again for c, r in found.items())
     assert {r.probability for r in run([("c1", date(2024, 9, 30))]).values()} == {0.5}
+
+
+def test_customers_are_scored_after_rows_were_observed_in_the_session(spark):
+    rows = Observation("rows")
+    spark.range(3).observe(rows, F.count("*").alias("n")).collect()
+    assert rows.get["n"] == 3
+    orders = [(f"c{k}", date(2024, 3, 1) + timedelta(k)) for k in range(10)] + [(f"c{k}", date(2024, 8, 1)) for k in range(5)]
+    profiles = spark.createDataFrame([(f"c{k}", "gold") for k in range(10)], "customer_id string, customer_tier string")
+    scores = forecasts.reorder_score(spark.createDataFrame(orders, "customer_id string, order_date date"), profiles, date(2024, 10, 1)).collect()
+    assert len(scores) == 10 and all(0 <= r.probability <= 1 for r in scores)
